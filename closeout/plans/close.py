@@ -113,9 +113,10 @@ class MonthlyClose:
         return df.drop("period_start")
 
 
-def summary_columns(df: DataFrame, with_period: bool = False) -> DataFrame:
+def summary_columns(df: DataFrame, with_period: bool = False, extra: tuple = ()) -> DataFrame:
+    """The partner summary in its published column order."""
     cols = ["region", "model", "platform", "Event_Name", "Partner", "fraud", "organic_fraud",
-            "clean", "total", "fraud_pct", "organic_fraud_pct"]
+            "clean", "total", "fraud_pct", "organic_fraud_pct", *extra]
     if with_period:
         cols = ["period_start", *cols]
     return df.select(*cols)

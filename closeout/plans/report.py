@@ -93,7 +93,7 @@ def partner_event_grid(spark: SparkSession, root: str) -> DataFrame:
 def partners_by_volume(spark: SparkSession, root: str) -> DataFrame:
     """Each cell's partner summary by total users, largest first, with its position."""
     ranked = summ.rank_partners(close_for(spark, root).summary)
-    return summary_columns(ranked).withColumn("position", ranked["position"])
+    return summary_columns(ranked, extra=("position",))
 
 
 def chart_series(spark: SparkSession, root: str) -> DataFrame:
