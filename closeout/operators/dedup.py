@@ -38,8 +38,14 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
 
 
 def event_order() -> tuple[Column, ...]:
-    """Earliest event time first, null times last, then record sequence."""
-    return (F.col("Event_Time").asc_nulls_last(), F.col("row_seq").asc())
+    """Earliest event time first, null times last, then record sequence.
+
+    Deliveries of one record share its sequence; the earliest delivery (by shard day,
+    then shard name) wins, so the choice is deterministic even when a re-delivered copy
+    differs from the original.
+    """
+    return (F.col("Event_Time").asc_nulls_last(), F.col("row_seq").asc(),
+            F.col("shard_date").asc_nulls_last(), F.col("table_suffix").asc_nulls_last())
 
 
 def flag_order() -> tuple[Column, ...]:
@@ -54,8 +60,8 @@ FLAG_USER_KEYS = ("period_start", "region", "platform", "Event_Name", UID, UID_M
 def first_events(attributed: DataFrame) -> DataFrame:
     """First attributed event of each user per period and cell.
 
-    Copies of one record tie on (Event_Time, row_seq) and carry equal values, so either
-    copy may survive. The survivor brings its own Partner.
+    Copies of one record tie on (Event_Time, row_seq); the first delivery survives. The
+    survivor brings its own Partner.
     """
     return first_rows(with_user_key(attributed), EVENT_USER_KEYS, event_order())
 
