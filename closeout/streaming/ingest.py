@@ -28,14 +28,14 @@ from ..functions.text import clear_null_tokens
 
 
 def stream_files(spark: SparkSession, reader, path: str) -> DataFrame:
-    """Stream Parquet files from `path`: a folder of arriving files, or one file.
+    """Stream Parquet files from `path`: a folder or glob of arriving files, or one file.
 
     A file stream watches a folder; a single-file table is streamed from its folder with
     a file-name filter, so no other file there is picked up.
     """
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.getFileStatus(jvm_path).isFile():
+    if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile():
         return reader.option("pathGlobFilter", jvm_path.getName()).parquet(jvm_path.getParent().toString())
     return reader.parquet(path)
 
