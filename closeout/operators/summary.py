@@ -74,14 +74,6 @@ def add_rates(counts: DataFrame) -> DataFrame:
             .withColumn("organic_fraud_pct", fraud_rate("organic_fraud", "total")))
 
 
-def grid_totals(users: DataFrame, partners: DataFrame,
-                event_names: Sequence[str] = CONVERSION_EVENTS) -> DataFrame:
-    """Listed partners crossed with the events, with user totals (zeros included)."""
-    counts = count_partners(users, partners, event_names)
-    return counts.select("period_start", "region", "model", "platform", "Partner",
-                         "Event_Name", "total")
-
-
 def rank_partners(summary: DataFrame) -> DataFrame:
     """Position of each partner within its cell: by total descending, then by name.
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ..config import Period, ReportConfig
 from ..functions.dates import month_start
 from ..session import run_dir
-from ..sinks import files
 from ..tables import Tables
 from .close import MonthlyClose, summary_columns
+from .monthly import read_summary, run_close
 
 
 def months_with_events(events: DataFrame) -> list[Period]:
@@ -34,27 +34,18 @@ def backfill_close(events: DataFrame, flag_lines: DataFrame, periods=None, **opt
     return MonthlyClose(events, flag_lines, ReportConfig(periods=periods, **options))
 
 
-def write_backfill(close: MonthlyClose, base: str) -> list[tuple]:
-    """Write each month's summary under its own period folder; returns the folders.
+def monthly_report_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Partner summaries of every calendar month in the event data, in one run.
 
-    Rerunning one month rewrites only that month's folder.
+    Each month's summary is written under its own period folder, so rerunning one
+    month replaces only that month.
     """
-    folders = []
-    for p in close.cfg.periods:
-        folder = files.period_folder(base, "partner_summary", p.start)
-        part = close.summary.where(F.col("period_start") == F.lit(p.start)).drop("period_start")
-        files.write_period(part, folder, ["region", "model"])
-        folders.append((p.start, folder))
-    return folders
-
-
-def monthly_report_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Partner summaries of every calendar month in the event data, in one run."""
     tables = Tables(spark, root)
     close = backfill_close(tables.events, tables.flag_lines)
-    base = run_dir(spark, "monthly_report_backfill")
-    parts = None
-    for start, folder in write_backfill(close, base):
-        back = spark.read.parquet(folder).withColumn("period_start", F.lit(start))
-        parts = back if parts is None else parts.unionByName(back)
-    return summary_columns(parts, with_period=True)
+    run = run_close(close, run_dir(spark, "monthly_report_backfill"), ("partner_summary",))
+    parts = [read_summary(spark, run.folder("partner_summary", p.start), p.start)
+             for p in close.cfg.periods]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return summary_columns(out, with_period=True)

@@ -70,13 +70,9 @@ class MonthlyClose:
     def partners(self) -> DataFrame:
         return summary.list_partners(self.attributed)
 
-    def counts_from(self, users: DataFrame, partners: DataFrame | None = None) -> DataFrame:
-        return summary.count_partners(users, self.partners if partners is None else partners,
-                                      self.cfg.event_names)
-
     @cached_property
     def counts(self) -> DataFrame:
-        return self.counts_from(self.users)
+        return summary.count_partners(self.users, self.partners, self.cfg.event_names)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -108,10 +104,6 @@ class MonthlyClose:
         return spark.createDataFrame(
             rows, "period_start date, region string, model string, platform string, Event_Name string")
 
-    def drop_period(self, df: DataFrame) -> DataFrame:
-        """Drop `period_start` from a single-period result."""
-        return df.drop("period_start")
-
 
 def summary_columns(df: DataFrame, with_period: bool = False, extra: tuple = ()) -> DataFrame:
     """The partner summary in its published column order."""

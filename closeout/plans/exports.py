@@ -8,10 +8,9 @@ stored result rather than the plan that produced it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.join import user_columns
-from ..operators.segments import SEGMENT_COLUMNS, label_segments
+from ..operators.segments import SEGMENT_COLUMNS
 from ..schemas import FLAG_KEPT_COLUMNS, event_table_schema, flag_table_schema, user_table_schema
 from ..session import run_dir
 from ..sinks import files
@@ -19,6 +18,7 @@ from ..sources.events import read_event_table, require_shard_date
 from ..sources.fraud import typed_flags
 from ..tables import Tables
 from .close import summary_columns
+from .monthly import read_segments, read_summary, read_user_table, run_close
 from .report import close_for
 
 _CELL = ["region", "model", "platform", "Event_Name"]
@@ -66,86 +66,34 @@ def fraud_export_load(spark: SparkSession, root: str) -> DataFrame:
         "Rejected_Reason", "Rejected_Reason_Value", "Detection_Date", "Blocked_Reason")
 
 
-def write_user_table(users: DataFrame, base: str, period_start) -> str:
-    """Write the user table of one period partitioned by cell; returns its folder."""
-    folder = files.period_folder(base, "users", period_start)
-    files.write_period(user_columns(users, with_period=False), folder, _CELL)
-    return folder
-
-
-def read_user_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a stored user table with its declared schema: no type comes from folder names."""
-    return spark.read.schema(user_table_schema()).parquet(folder)
+def _single(spark: SparkSession, root: str, job: str, outputs) -> tuple:
+    close = close_for(spark, root)
+    run = run_close(close, run_dir(spark, job), outputs)
+    return close, run, close.cfg.periods[0].start
 
 
 def export_users(spark: SparkSession, root: str) -> DataFrame:
     """The user table of every cell written partitioned by cell, read back."""
-    close = close_for(spark, root)
-    folder = write_user_table(close.users, run_dir(spark, "export_users"), close.cfg.periods[0].start)
-    return user_columns(read_user_table(spark, folder), with_period=False)
-
-
-def write_segments(users: DataFrame, base: str, period_start) -> str:
-    """Write the four user lists per partner and cell; returns their folder.
-
-    The partner also stays in the rows: a folder name cannot hold an empty partner, and
-    names like '007' must not come back as numbers.
-    """
-    folder = files.period_folder(base, "segments", period_start)
-    rows = label_segments(user_columns(users, with_period=False)).withColumn(
-        "partner_dir", F.col("Partner"))
-    files.write_period(rows, folder, [*_CELL, "partner_dir", "segment"])
-    return folder
+    _, run, start = _single(spark, root, "export_users", ("users",))
+    return user_columns(read_user_table(spark, run.folder("users", start)), with_period=False)
 
 
 def export_partner_segments(spark: SparkSession, root: str) -> DataFrame:
     """User lists All, Fraud, OrganicFraud and Clean per partner and cell, read back."""
-    close = close_for(spark, root)
-    folder = write_segments(close.users, run_dir(spark, "export_partner_segments"),
-                            close.cfg.periods[0].start)
-    schema = user_table_schema().add("partner_dir", "string").add("segment", "string")
-    back = spark.read.schema(schema).parquet(folder)
+    _, run, start = _single(spark, root, "export_partner_segments", ("segments",))
+    back = read_segments(spark, run.folder("segments", start))
     cols = list(SEGMENT_COLUMNS)
     return back.select(*cols[:5], "segment", *cols[5:])
 
 
-def write_summaries(close, base: str) -> dict[str, str]:
-    """Write partner lists, summaries and pivots per period, partitioned by report."""
-    written = {}
-    tables = {
-        "partners": close.partners,
-        "partner_summary": close.summary,
-        "pivot": close.pivot_with_total,
-    }
-    for p in close.cfg.periods:
-        for name, df in tables.items():
-            folder = files.period_folder(base, name, p.start)
-            part = df.where(F.col("period_start") == F.lit(p.start)).drop("period_start")
-            files.write_period(part, folder, ["region", "model"])
-            written[(name, p.start)] = folder
-    return written
-
-
 def export_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Partner lists, summaries and pivots of the period written; summaries read back."""
-    close = close_for(spark, root)
-    written = write_summaries(close, run_dir(spark, "export_summaries"))
-    start = close.cfg.periods[0].start
-    back = spark.read.parquet(written[("partner_summary", start)])
-    return summary_columns(back.withColumn("period_start", F.lit(start)), with_period=True)
+    _, run, start = _single(spark, root, "export_summaries", ("partners", "partner_summary", "pivot"))
+    back = read_summary(spark, run.folder("partner_summary", start), start)
+    return summary_columns(back, with_period=True)
 
 
-def export_bounded_parts(spark: SparkSession, root: str, part_bytes: int = files.PART_BYTES) -> DataFrame:
-    """The user table as gzip CSV parts of at most `part_bytes` before compression.
-
-    The user table is stored first, so sizing the parts and writing them read the stored
-    rows instead of recomputing the close.
-    """
-    close = close_for(spark, root)
-    base = run_dir(spark, "export_bounded_parts")
-    stored = read_user_table(spark, write_user_table(close.users, base, close.cfg.periods[0].start))
-    users = user_columns(stored, with_period=False)
-    folder = f"{base}/parts"
-    files.write_bounded_csv(users, folder, part_bytes)
-    return files.describe_csv_parts(spark, folder, user_table_schema())
-
+def export_bounded_parts(spark: SparkSession, root: str) -> DataFrame:
+    """The user table as gzip CSV parts of at most 50 MiB before compression."""
+    _, run, start = _single(spark, root, "export_bounded_parts", ("parts",))
+    return files.describe_csv_parts(spark, run.folder("parts", start), user_table_schema())
