@@ -36,9 +36,10 @@ def join_fraud_flags(first_events: DataFrame, first_flags: DataFrame,
 
     Both sides hold one row per key, so every first event appears exactly once. Times
     and partners play no part in matching. With `match_null_ids` the user without an id
-    matches the flag without an id, as the reference report does; otherwise it matches
-    nothing. The join is a plain equi-join on non-null keys; adaptive execution
-    broadcasts the flag side when its measured size is small and sort-merges otherwise.
+    matches the flag without an id, as a pandas key merge treats missing keys alike;
+    otherwise it matches nothing. The join is a plain equi-join on non-null keys:
+    adaptive execution broadcasts the flag side when its measured size is small and
+    sort-merges otherwise.
     """
     flags = flag_side(first_flags)
     if not match_null_ids:

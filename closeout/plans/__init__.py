@@ -1,7 +1,7 @@
 """Jobs of the close, each a function of (spark, root) returning a DataFrame.
 
-Some jobs have a reference statement in DuckDB SQL next to their code (`<name>.sql`),
-used to test them; `reference_sql(name)` returns it with the shared steps included.
+Some jobs have a DuckDB statement of their expected result next to their code (`<name>.sql`),
+used to test them; `expected_sql(name)` returns it with the shared steps included.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from importlib import resources
 _SHARED_MARK = "-- @close_ctes"
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The DuckDB statement that states what job `name` returns."""
     here = resources.files(__package__)
     text = here.joinpath(f"{name}.sql").read_text(encoding="utf-8")
@@ -21,7 +21,7 @@ def reference_sql(name: str) -> str:
     return text
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     here = resources.files(__package__)
     return sorted(p.name[:-4] for p in here.iterdir()
                   if p.name.endswith(".sql") and p.name != "close_ctes.sql")

@@ -16,7 +16,7 @@ from ..operators.dedup import UID, UID_MISSING
 from ..operators.summary import report_totals
 from ..sources.events import with_shard_date
 from ..tables import Tables
-from .report import close_for
+from .report import CLOSE_AS_OF, close_for
 
 _CELL = ["region", "model", "platform", "Event_Name"]
 
@@ -145,3 +145,22 @@ def region_overlap_check(spark: SparkSession, root: str) -> DataFrame:
              .fillna(0))
     grid = close.cells.select(*keys).distinct()
     return _zero_fill(grid, parts, keys, ["ru_users", "in_all", "ru_flags", "all_flags"])
+
+
+def flag_detection_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How long fraud detection trails conversions, per platform and fraud reason.
+
+    Over the selected flag lines of the month (region ALL): lines, those with a
+    detection date, the largest lag in days from conversion day to detection day, and
+    the lines detected after the close date, which a close run on that day misses and
+    a later flag merge has to add.
+    """
+    close = close_for(spark, root)
+    flags = close.selected_flags.where(F.col("region") == "ALL")
+    detected = F.try_to_date(F.col("Detection_Date"), "yyyy-MM-dd")
+    lag = F.datediff(detected, F.to_date("Event_Time"))
+    return flags.groupBy("platform", "Fraud_Reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(detected).alias("detected"),
+        F.max(lag).alias("max_lag_days"),
+        F.count_if(detected > F.lit(CLOSE_AS_OF)).alias("after_close"))

@@ -179,3 +179,41 @@ def approx_distinct_users_by_partner(spark: SparkSession, root: str,
         (F.col("region") == "ALL") & (F.col("model") == "NEW") & F.col("Partner").isNotNull())
     return (rows.groupBy("platform", "Event_Name", "Partner")
             .agg(F.approx_count_distinct("AppsFlyer_ID", relative_error).cast("long").alias("users")))
+
+
+def fraud_reason_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Fraudulent first converters per cell, listed partner and fraud reason.
+
+    Shows which kind of fraud drives a partner's rate; the reasons of one partner and
+    cell add up to its fraud count.
+    """
+    users = seg.partner_users(close_for(spark, root).users).where(seg.is_fraud())
+    return (users.groupBy(*_CELL, "Partner", "Fraud_Reason")
+            .agg(F.count(F.lit(1)).alias("users")))
+
+
+def partner_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each partner's monthly rates beside those of the calendar month before.
+
+    Built from one backfill over every month of the data. The previous month's values
+    are null when the partner has no row in exactly the month before. The window holds
+    one partner's months in one cell, a list bounded by the months in the data.
+    """
+    from pyspark.sql import Window
+
+    from .backfill import backfill_close
+
+    tables = Tables(spark, root)
+    summary = backfill_close(tables.events, tables.flag_lines).summary
+    w = Window.partitionBy(*_CELL, "Partner").orderBy("period_start")
+    prev_start = F.lag("period_start").over(w)
+    adjacent = prev_start == F.add_months(F.col("period_start"), -1)
+
+    def previous(c: str):
+        return F.when(adjacent, F.lag(c).over(w))
+
+    return summary.select(
+        "period_start", *_CELL, "Partner", "total", "fraud_pct",
+        previous("total").alias("prev_total"),
+        previous("fraud_pct").alias("prev_fraud_pct"),
+        F.round(F.col("fraud_pct") - previous("fraud_pct"), 2).alias("fraud_pct_change"))

@@ -46,3 +46,27 @@ def test_flag_merge_equals_rebuild_and_is_idempotent(spark, data_dir, scratch):
     got_once = user_columns(read_stored_users(spark, str(scratch / "v2")), with_period=False).toPandas()
     assert_same(got_once, user_columns(full, with_period=False).toPandas())
     assert_same(user_columns(twice, with_period=False).toPandas(), got_once)
+
+
+def test_month_over_month_matches_single_months(spark, data_dir):
+    from closeout.config import Period
+    from closeout.plans.report import partner_month_over_month
+
+    root = str(data_dir / "sf0.001")
+    tables = Tables(spark, root)
+    got = {(r.period_start, r.region, r.model, r.platform, r.Event_Name, r.Partner):
+           (r.total, r.fraud_pct, r.prev_total, r.prev_fraud_pct)
+           for r in partner_month_over_month(spark, root).collect()}
+    months = sorted({k[0] for k in got})
+    single = {}
+    for m in months:
+        cfg = ReportConfig(periods=(Period.month_of(m),))
+        for r in MonthlyClose(tables.events, tables.flag_lines, cfg).summary.collect():
+            single[(m, r.region, r.model, r.platform, r.Event_Name, r.Partner)] = (r.total, r.fraud_pct)
+    assert set(got) == set(single)
+    for key, (total, pct, prev_total, prev_pct) in got.items():
+        assert (total, pct) == single[key]
+        earlier = [m for m in months if m < key[0]]
+        prev_key = (earlier[-1], *key[1:]) if earlier else None
+        expected_prev = single.get(prev_key) if prev_key and Period.month_of(earlier[-1]).end_exclusive == key[0] else None
+        assert (prev_total, prev_pct) == (expected_prev or (None, None))
