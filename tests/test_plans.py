@@ -63,3 +63,18 @@ def test_row_cap_keeps_earliest_lines(spark, data_dir):
     for key in sorted({(a, b) for a, b, _ in rows}):
         expected += [r for r in rows if (r[0], r[1]) == key][:7]
     assert got == sorted(expected)
+
+
+def test_close_over_shard_table_prunes_and_agrees(spark, data_dir, scratch):
+    from closeout.plans.exports import load_event_shards
+
+    root = str(data_dir / "sf0.001")
+    plain = Tables(spark, root)
+    table = str(scratch / "events")
+    load_event_shards(plain.events, table)
+    sharded = Tables(spark, root, event_table=table)
+    cfg = ReportConfig(periods=(Period.month_before("2025-01-06"),))
+    close = MonthlyClose(sharded.events, sharded.flag_lines, cfg)
+    assert "PartitionFilters: [isnotnull(shard_date" in plan_text(close.summary)
+    expected = MonthlyClose(plain.events, plain.flag_lines, cfg).summary
+    assert_same(summary_columns(close.summary).toPandas(), summary_columns(expected).toPandas())
