@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..config import Period, ReportConfig
 from ..functions.dates import parse_flag_time
+from .attribution import region_labels
 
 
 def select_flags(lines: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -22,10 +23,7 @@ def select_flags(lines: DataFrame, cfg: ReportConfig) -> DataFrame:
     flags = lines.where(F.col("Event_Name").isin(*cfg.event_names))
     flags = flags.withColumn("Event_Time", parse_flag_time("Event_Time"))
     flags = _label_flag_periods(flags, cfg.periods)
-    regions = F.array_compact(F.array(
-        F.lit("ALL"),
-        F.when(F.col("Country_Code") == F.lit(cfg.report_country), F.lit(cfg.report_country))))
-    flags = flags.withColumn("region", F.explode(regions))
+    flags = flags.withColumn("region", F.explode(region_labels(cfg.report_country)))
     if cfg.flag_row_cap is not None:
         flags = cap_flags(flags, cfg.flag_row_cap)
     return flags

@@ -12,7 +12,8 @@ def _cell(v):
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, float):
-        return round(v, 6)
+        # a nullable integer column comes back from Spark as float; compare it as integer
+        return int(v) if v.is_integer() else round(v, 6)
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         return pd.Timestamp(v).isoformat()
     if isinstance(v, dt.date):
