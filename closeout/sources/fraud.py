@@ -124,11 +124,11 @@ def read_export_csv(spark: SparkSession, paths: Sequence[str] | str) -> DataFram
     """
     if isinstance(paths, str):
         paths = [paths]
-    # the file list of one export is small: a few downloads per app and period
-    listed = (spark.read.text(list(paths))
-              .select(F.col("_metadata.file_path").alias("file")).distinct().collect())
+    # the file list of one export is small: a few downloads per app and period; listing
+    # them through the binary-file source reads no file contents
+    listed = spark.read.format("binaryFile").load(list(paths)).select("path").collect()
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for f in sorted(r["file"] for r in listed):
+    for f in sorted(r["path"] for r in listed):
         cols = tuple(_csv_reader(spark).csv(f).columns)
         layouts.setdefault(cols, []).append(f)
     parts = []
