@@ -12,9 +12,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_text(t: str) -> str:
+    return "'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def clear_null_tokens(c: Column | str, tokens=NULL_TOKENS) -> Column:
-    """Null when the text equals one of the null-like tokens exactly; no trimming."""
-    c = _col(c)
+    """Null when the text equals one of the null-like tokens exactly; no trimming.
+
+    For a column name the test is one SQL expression, so building it for many columns
+    costs one call each rather than one per token.
+    """
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        listed = ", ".join(_sql_text(t) for t in tokens)
+        return F.expr(f"CASE WHEN {name} IN ({listed}) THEN CAST(NULL AS STRING) ELSE {name} END")
     return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
 
 

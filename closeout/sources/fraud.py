@@ -79,17 +79,32 @@ def drop_discarded(export: DataFrame, source: str = "export") -> DataFrame:
     return export.drop(*drop)
 
 
+def header_map(export: DataFrame) -> dict[str, str]:
+    """Normalized name -> name as in the export, for every column of one export."""
+    names: dict[str, str] = {}
+    for c in export.columns:
+        names.setdefault(header_name(c), c)
+    return names
+
+
 def raw_flag_lines(exports: dict[str, DataFrame]) -> DataFrame:
     """Union by name of the exports keyed by platform: platform, row_seq, 29 kept columns.
 
-    Values are raw text, null tokens included.
+    Values are raw text, null tokens included. Each export is bound by its own header
+    names in one projection; discarded columns are simply not selected, after the layout
+    check has made sure the required ones exist.
     """
     parts = []
     for platform, export in exports.items():
-        export = drop_discarded(normalize_headers(export), f"{platform} export")
+        names = header_map(export)
+        check_layout(names, f"{platform} export")
+
+        def source(c: str):
+            return F.col(f"`{names[c]}`")
+
         parts.append(export.select(F.lit(platform).alias("platform"),
-                                   F.col("row_seq").cast("long").alias("row_seq"),
-                                   *[F.col(c).cast("string").alias(c) for c in FLAG_KEPT_COLUMNS]))
+                                   source("row_seq").cast("long").alias("row_seq"),
+                                   *[source(c).cast("string").alias(c) for c in FLAG_KEPT_COLUMNS]))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -110,8 +125,11 @@ def typed_flags(lines: DataFrame) -> DataFrame:
 
 
 def read_export_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """One export stored as Parquet; the file's own header names bind the columns."""
-    return normalize_headers(spark.read.parquet(path))
+    """One export stored as Parquet, with the file's own header names.
+
+    Names are normalized when its lines are selected (`raw_flag_lines`).
+    """
+    return spark.read.parquet(path)
 
 
 def read_export_csv(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
