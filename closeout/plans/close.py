@@ -9,7 +9,8 @@
 
 Every frame carries `period_start`, so one plan serves one month or a backfill of many
 months. Report dimensions are columns, not loops: all 40 cells of a month come from one
-scan of each input.
+plan, which reads the event log in two branches (the first-event branch, and a narrow
+read for the partner list) and each fraud export once.
 """
 
 from __future__ import annotations
