@@ -73,10 +73,13 @@ def compact_date(d: Column | str) -> Column:
 def parse_flag_time(text: Column | str) -> Column:
     """Parse an export time text (yyyy-MM-dd HH:mm:ss) as a wall-clock timestamp.
 
-    Null stays null. Other text that is not a valid time fails the job: a silently
-    dropped time would change which flags are selected.
+    Null stays null. Other text that is not a valid time fails the job, whatever the
+    session's ANSI setting: a silently dropped time would change which flags are selected.
     """
     c = _col(text)
-    return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(
-        F.to_timestamp_ntz(c, F.lit(FLAG_TIME_FORMAT))
-    )
+    fmt = F.lit(FLAG_TIME_FORMAT)
+    invalid = c.isNotNull() & F.try_to_timestamp(c, fmt).isNull()
+    message = F.concat(F.lit("flag time is not yyyy-MM-dd HH:mm:ss: "), c)
+    return (F.when(c.isNull(), F.lit(None).cast("timestamp_ntz"))
+            .when(invalid, F.raise_error(message).cast("timestamp_ntz"))
+            .otherwise(F.to_timestamp_ntz(c, fmt)))
