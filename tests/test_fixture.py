@@ -104,3 +104,26 @@ def test_fraud_plus_clean_is_total(close):
     bad = close.summary.where(F.col("fraud") + F.col("clean") != F.col("total")).count()
     assert bad == 0
     assert close.users.count() == close.first_events.count()
+
+
+def test_flag_row_cap_loses_later_lines(spark):
+    events = events_frame(spark)
+    exports = {"Android": export_frame(spark), "iOS": export_frame(spark, rows=[])}
+    cfg = ReportConfig.for_period("2024-01-01", "2024-01-31", flag_row_cap=2)
+    close = MonthlyClose(events, flag_lines(exports), cfg)
+    kept = sorted((r.region, r.row_seq) for r in close.selected_flags.collect())
+    assert kept == [("ALL", 1), ("ALL", 2), ("RU", 1), ("RU", 2)]
+    rows = summary_rows(close)
+    # u2's and the id-less user's flags are past the cap, so both count as clean
+    assert rows[("ALL", "NEW", "Android", "ftd1", "A")][:4] == (1, 0, 2, 3)
+
+
+def test_recomputed_total_rates_stay_within_100(spark):
+    events = events_frame(spark)
+    exports = {"Android": export_frame(spark), "iOS": export_frame(spark, rows=[])}
+    cfg = ReportConfig.for_period("2024-01-01", "2024-01-31", total_rates="recompute")
+    close = MonthlyClose(events, flag_lines(exports), cfg)
+    total = close.pivot_with_total.where(
+        (F.col("region") == "ALL") & (F.col("model") == "NEW") & F.col("is_total")).first()
+    assert (total.ftd1_fraud, total.ftd1_total) == (3, 4)
+    assert (total.ftd1_fraud_pct, total.ftd1_organic_fraud_pct) == (75.0, 50.0)
