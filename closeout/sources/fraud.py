@@ -87,6 +87,10 @@ def header_map(export: DataFrame) -> dict[str, str]:
     return names
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def raw_flag_lines(exports: dict[str, DataFrame]) -> DataFrame:
     """Union by name of the exports keyed by platform: platform, row_seq, 29 kept columns.
 
@@ -98,13 +102,11 @@ def raw_flag_lines(exports: dict[str, DataFrame]) -> DataFrame:
     for platform, export in exports.items():
         names = header_map(export)
         check_layout(names, f"{platform} export")
-
-        def source(c: str):
-            return F.col(f"`{names[c]}`")
-
-        parts.append(export.select(F.lit(platform).alias("platform"),
-                                   source("row_seq").cast("long").alias("row_seq"),
-                                   *[source(c).cast("string").alias(c) for c in FLAG_KEPT_COLUMNS]))
+        platform_text = platform.replace("'", "\\'")
+        parts.append(export.selectExpr(
+            f"'{platform_text}' AS platform",
+            f"CAST({_quoted(names['row_seq'])} AS BIGINT) AS row_seq",
+            *[f"CAST({_quoted(names[c])} AS STRING) AS {_quoted(c)}" for c in FLAG_KEPT_COLUMNS]))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
