@@ -8,7 +8,6 @@ up with new files. Progress lives in a checkpoint under the shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..config import ReportConfig
 from ..operators import dedup
@@ -20,6 +19,7 @@ from ..streaming.counts import start_partner_counts
 from ..streaming.ingest import read_streamed_flags, start_event_ingest, start_flag_ingest
 from ..tables import EVENTS_TABLE, EXPORT_TABLES, Tables
 from .close import summary_columns
+from .monthly import summary_schema
 from .report import CLOSE_AS_OF
 
 
@@ -57,6 +57,5 @@ def stream_partner_counts(spark: SparkSession, root: str) -> DataFrame:
     query = start_partner_counts(spark, tables.path(EVENTS_TABLE), first_flags, cfg,
                                  f"{base}/summary", f"{base}/checkpoint")
     query.awaitTermination()
-    out = spark.read.parquet(f"{base}/summary").withColumn(
-        "period_start", F.col("period_start").cast("date"))
-    return summary_columns(out)
+    schema = (summary_schema() + ", period_start date")
+    return summary_columns(spark.read.schema(schema).parquet(f"{base}/summary"))
