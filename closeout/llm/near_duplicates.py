@@ -135,16 +135,16 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 
 
 def bucket_pairs(members: DataFrame, turn: int, similarity: float) -> DataFrame:
-    """Each bucket member with its bucket's centre, where the two are not yet in one class.
+    """Each bucket member outside the bucket's lowest class with a centre from that class.
 
     The first turn's centre is the smallest node, the same in most of a group's buckets. Later
-    turns choose by a hash of turn and bucket, so that a member meets many different centres.
+    turns draw members of the class by hash, four different ones for a group's buckets.
     """
-    rank = F.col("node") if turn == 0 else F.xxhash64(F.lit(turn), F.col("bucket"), F.col("node"))
-    centres = staged(members.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "shingles", "root")).alias("c"),
-                                                   F.min("root").alias("low"), F.max("root").alias("high"))
-                     .where("low <> high").select("bucket", F.col("c.node").alias("centre"), F.col("c.shingles").alias("centre_shingles"),
-                                                  F.col("c.root").alias("centre_root")), "near_centres")
+    rank = F.lit(0) if turn == 0 else F.xxhash64(F.lit(turn), F.pmod("bucket", F.lit(4)), F.col("node"))
+    centres = staged(members.groupBy("bucket").agg(F.min(F.struct("root", rank.alias("rank"), "node", "shingles")).alias("c"),
+                                                   F.max("root").alias("high"))
+                     .where("c.root <> high").select("bucket", F.col("c.node").alias("centre"), F.col("c.shingles").alias("centre_shingles"),
+                                                     F.col("c.root").alias("centre_root")), "near_centres")
     fits = F.least("shingles", "centre_shingles") >= similarity * F.greatest("shingles", "centre_shingles")
     return (members.join(centres, "bucket").where((F.col("root") != F.col("centre_root")) & fits)
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())

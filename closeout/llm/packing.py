@@ -14,7 +14,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeout.llm.frames import staged, table
-from closeout.llm.tokens import chunks, words_of
+from closeout.llm.tokens import chunks, span_hashes, text_bytes, words_of
 
 LENGTH = 4096
 END_ID = 1
 SEQUENCES_PER_GROUP = 1024
 CACHED_WORDS = 400_000
 MAX_ROUNDS = 4
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PLACED = f"{PIECES}, sequence_id bigint, offset bigint, filled int, certified boolean"
 
@@ -36,8 +41,8 @@ PLACED = f"{PIECES}, sequence_id bigint, offset bigint, filled int, certified bo
 class WordTokenizer:
     """Token ids of texts, found once for each distinct word.
 
-    The tokenizer drops white space and never joins characters across it, so a text's ids are its
-    words' ids in order. At most `cached` words are remembered from one batch to the next.
+    The tokenizer drops white space and never joins characters across it, nor letters with
+    punctuation, so a text's ids are those of its words and of the commas and stops after them. At most `cached` words are remembered from one batch to the next.
     """
 
     def __init__(self, path: str, cached: int = CACHED_WORDS) -> None:
@@ -45,36 +50,56 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.cached = cached
-        self.known: dict[int, np.ndarray] = {}
+        self.known: dict[int, array] = {}
+        self.comma, self.stop = (self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ",.")
 
     def ids(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, each text closed by `end_id`, and each text's bounds there."""
-        words = words_of(texts)
-        distinct, where, number = np.unique(words.hashes, return_index=True, return_inverse=True)
+        data, _ = text_bytes(texts)
+        raw = data.tobytes()
+        if b"<|" not in raw:  # special tokens are the only text whose case matters
+            raw = raw.lower()
+        words = words_of(texts, lower=b"<|" not in raw)
+        marks = words.data[words.ends - 1]
+        tail = np.where((marks == 44) | (marks == 46), marks, 0)
+        tail[(words.ends - words.starts < 2) | ~_LETTER[words.data[words.ends - 2]]] = 0
+        ends = words.ends - (tail > 0)
+        distinct, where, number = np.unique(span_hashes(words.data, words.starts, ends), return_index=True,
+                                            return_inverse=True)
         keys = distinct.tolist()
         new = [i for i, k in enumerate(keys) if k not in self.known]
-        if len(self.known) + len(new) > self.cached:
-            self.known, new = {}, range(len(keys))
-        raw = words.data.tobytes()
-        spelled = [raw[words.starts[where[i]]:words.ends[where[i]]].decode() for i in new]
-        for i, code in zip(new, self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False), strict=True):
-            self.known[keys[i]] = np.array(code.ids, dtype=np.uint32)
-        coded = [self.known[k] for k in keys]
-        flat = np.concatenate([*coded, np.array([end_id], dtype=np.uint32)])
-        sizes = np.array([len(c) for c in coded] + [1])
+        begin, end = words.starts[where].tolist(), ends[where].tolist()
+        coded = self.tokenizer.encode_batch_fast([raw[begin[i]:end[i]].decode() for i in new], add_special_tokens=False)
+        found = {keys[i]: code.ids for i, code in zip(new, coded, strict=True)}
+        parts = [self.known[k] if k in self.known else found[k] for k in keys]
+        self.known.update((k, array("I", ids)) for k, ids in islice(found.items(), max(0, self.cached - len(self.known))))
+
+        parts += [[], self.comma, self.stop, [end_id]]
+        sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
+        flat = np.fromiter(chain.from_iterable(parts), dtype=np.uint32, count=int(sizes.sum()))
         begins = np.cumsum(sizes) - sizes
-        order = np.insert(number, words.first[1:], len(keys))  # each text's end id follows its words
+        order = np.empty(2 * len(number), dtype=np.int64)
+        order[::2] = number
+        order[1::2] = len(keys) + (tail == 44) + 2 * (tail == 46)
+        order = np.insert(order, 2 * words.first[1:], len(parts) - 1)  # each text's end id follows its words
         lengths = sizes[order]
-        ends = np.cumsum(lengths)
-        inside = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - lengths, lengths)
-        bounds = np.concatenate([[0], ends[words.first[1:] + np.arange(len(words.lo))]])
-        return flat[np.repeat(begins[order], lengths) + inside], bounds
+        until = np.cumsum(lengths)
+        bounds = np.concatenate([[0], until[2 * words.first[1:] + np.arange(len(words.lo))]])
+        at = np.repeat((begins[order] - until + lengths).astype(np.int32), lengths)
+        at += np.arange(len(at), dtype=np.int32)
+        return flat[at], bounds
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that later tasks know the common words."""
+    return WordTokenizer(path)
 
 
 def pieces_of(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     """The documents' pieces of at most `length` ids, each with a checksum of its ids."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordTokenizer(tokenizer)
+        coder = word_tokenizer(tokenizer)
         for batch in batches:
             for part in chunks(batch, "text"):
                 ids, bounds = coder.ids(part["text"])

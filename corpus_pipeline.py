@@ -6,9 +6,11 @@ written to the shared folder and read back, so a lost executor costs at most one
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from closeout.llm import quality_rules
+from closeout.llm import mixing, near_duplicates, packing, personal_data, quality_rules
 from closeout.llm.frames import staged, table
 
 
@@ -17,8 +19,32 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality_rules.keep_good_documents(docs)
 
 
+def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents without e-mail and IP addresses, card and phone numbers."""
+    return personal_data.redact(docs)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents that the source weights ask for, repeated where a source is short."""
+    return mixing.mixed_documents(docs)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 STAGES = [
     ("quality_rules", keep_good),
+    ("near_duplicates", keep_distinct),
+    ("personal_data", redact_personal_data),
+    ("source_mix", mix_sources),
+    ("sequence_packing", pack_sequences),
 ]
 
 
