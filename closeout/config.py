@@ -60,7 +60,6 @@ class ReportConfig:
     partner_suffix:  literal suffix of integrated media sources that fill a missing partner.
     report_country:  country code of the single-country region.
     match_null_ids:  whether users without an id match the flag without an id.
-    flag_row_cap:    keep at most this many flag lines per platform and region (None: all).
     total_rates:     'sum' adds pivot percentages in the total row; 'recompute' derives them.
     """
 
@@ -71,7 +70,6 @@ class ReportConfig:
     partner_suffix: str = "_int"
     report_country: str = "RU"
     match_null_ids: bool = True
-    flag_row_cap: int | None = None
     total_rates: str = "sum"
 
     def __post_init__(self) -> None:

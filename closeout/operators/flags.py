@@ -1,4 +1,4 @@
-"""Selection of the flag lines a report uses, and the optional per-download row cap."""
+"""Selection of the flag lines a report uses, and a row cap that a download may have had."""
 
 from __future__ import annotations
 
@@ -24,8 +24,6 @@ def select_flags(lines: DataFrame, cfg: ReportConfig) -> DataFrame:
     flags = flags.withColumn("Event_Time", parse_flag_time("Event_Time"))
     flags = _label_flag_periods(flags, cfg.periods)
     flags = flags.withColumn("region", F.explode(region_labels(cfg.report_country)))
-    if cfg.flag_row_cap is not None:
-        flags = cap_flags(flags, cfg.flag_row_cap)
     return flags
 
 

@@ -34,7 +34,7 @@ def stored_user_schema():
 def store_users(users: DataFrame, folder: str) -> None:
     """Store a user table with the flag line each user holds."""
     cols = ["period_start", *user_columns(users, with_period=False).columns, "flag_row_seq"]
-    users.select(*cols).write.mode("overwrite").partitionBy("period_start", "region", "model").parquet(folder)
+    users.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period_start", "region", "model").parquet(folder)
 
 
 def read_stored_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,7 +65,7 @@ def start_partner_counts(spark: SparkSession, source: str, first_flags: DataFram
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = summary_from_candidates(batch, first_flags, cfg)
-        out.write.mode("overwrite").partitionBy("period_start", "region", "model").parquet(output)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period_start", "region", "model").parquet(output)
 
     writer = (candidates.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(write))

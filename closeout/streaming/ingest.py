@@ -11,6 +11,8 @@ partition, which makes the writes idempotent.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +25,7 @@ from ..schemas import (
     flag_table_schema,
 )
 from ..sources.events import require_shard_date
-from ..sources.fraud import check_layout, normalize_headers, typed_flags
-from ..functions.text import clear_null_tokens
+from ..sources.fraud import flag_lines, typed_flags
 
 
 def stream_files(spark: SparkSession, reader, path: str) -> DataFrame:
@@ -59,8 +60,8 @@ def start_event_ingest(spark: SparkSession, source: str, table: str, checkpoint:
 def export_stream_schema() -> T.StructType:
     """Every column an export may carry, as text, plus its row order.
 
-    Parquet binds columns by name, so a file lacking a column reads it as null; the
-    layout check below rejects files that lack a required one.
+    Parquet binds columns by name, so a file lacking a column reads it as null here.
+    Each micro-batch then reads its files by their own headers.
     """
     names = [*FLAG_KEPT_COLUMNS, *FLAG_REQUIRED_DROP_COLUMNS, *FLAG_OPTIONAL_DROP_COLUMNS]
     return T.StructType([T.StructField("row_seq", T.LongType())]
@@ -72,12 +73,13 @@ def _flag_batch_writer(platform: str, table: str):
         spark = batch.sparkSession
         # the files of one micro-batch: a short list, bounded by the trigger's file limit
         paths = [r[0] for r in batch.select(F.col("_metadata.file_path")).distinct().collect()]
+        layouts: dict[tuple[str, ...], list[str]] = {}
         for path in paths:
-            columns = normalize_headers(spark.read.parquet(path)).columns
-            check_layout(columns, path)
-        lines = batch.select(F.lit(platform).alias("platform"), "row_seq",
-                             *[clear_null_tokens(c).alias(c) for c in FLAG_KEPT_COLUMNS])
-        out = typed_flags(lines).withColumn("ingest_batch", F.lit(batch_id).cast("long"))
+            layouts.setdefault(tuple(spark.read.parquet(path).columns), []).append(path)
+        if not layouts:
+            return
+        groups = [flag_lines({platform: spark.read.parquet(*group)}) for group in layouts.values()]
+        out = typed_flags(reduce(DataFrame.unionByName, groups)).withColumn("ingest_batch", F.lit(batch_id).cast("long"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("platform", "ingest_batch").parquet(table))
 

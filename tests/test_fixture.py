@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closeout.config import ReportConfig
+from closeout.operators.flags import cap_flags, select_flags
 from closeout.plans.close import MonthlyClose
 from closeout.sources.fraud import flag_lines
 
@@ -106,16 +107,16 @@ def test_fraud_plus_clean_is_total(close):
     assert close.users.count() == close.first_events.count()
 
 
-def test_flag_row_cap_loses_later_lines(spark):
+def test_flag_row_cap_loses_later_lines_but_a_close_has_none(spark):
     events = events_frame(spark)
     exports = {"Android": export_frame(spark), "iOS": export_frame(spark, rows=[])}
-    cfg = ReportConfig.for_period("2024-01-01", "2024-01-31", flag_row_cap=2)
-    close = MonthlyClose(events, flag_lines(exports), cfg)
-    kept = sorted((r.region, r.row_seq) for r in close.selected_flags.collect())
+    cfg = ReportConfig.for_period("2024-01-01", "2024-01-31")
+    capped = cap_flags(select_flags(flag_lines(exports), cfg), 2)
+    kept = sorted((r.region, r.row_seq) for r in capped.collect())
     assert kept == [("ALL", 1), ("ALL", 2), ("RU", 1), ("RU", 2)]
-    rows = summary_rows(close)
-    # u2's and the id-less user's flags are past the cap, so both count as clean
-    assert rows[("ALL", "NEW", "Android", "ftd1", "A")][:4] == (1, 0, 2, 3)
+    # the close itself counts every flag
+    rows = summary_rows(MonthlyClose(events, flag_lines(exports), cfg))
+    assert rows[("ALL", "NEW", "Android", "ftd1", "A")][:4] == (2, 1, 1, 3)
 
 
 def test_recomputed_total_rates_stay_within_100(spark):

@@ -42,12 +42,15 @@ def test_flag_ingest_binds_by_name_and_rejects_missing(spark, scratch):
     src = scratch / "android"
     export_frame(spark, rows=FLAGS[:3]).coalesce(1).write.parquet(str(src / "a"))
     other = export_frame(spark, rows=FLAGS[3:], optional=False)
-    other.select(*reversed(other.columns)).coalesce(1).write.parquet(str(src / "b"))
+    # the second file still has the spaces of its download's header
+    spaced = [other[c].alias(c if c == "row_seq" else c.replace("_", " ")) for c in reversed(other.columns)]
+    other.select(*spaced).coalesce(1).write.parquet(str(src / "b"))
     table = str(scratch / "flags")
     start_flag_ingest(spark, "Android", f"{src}/*", table, str(scratch / "ckpt"),
                       max_files_per_trigger=1).awaitTermination()
     got = read_streamed_flags(spark, table)
     assert sorted((r.row_seq, r.AppsFlyer_ID) for r in got.collect()) == [(s, u) for s, u, *_ in FLAGS]
+    assert got.where("Event_Name is null").isEmpty()
     bad = scratch / "bad"
     export_frame(spark, missing=("IDFA",)).coalesce(1).write.parquet(str(bad / "c"))
     with pytest.raises(Exception):
