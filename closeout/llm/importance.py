@@ -23,6 +23,7 @@ from closeout.llm.tokens import Words, chunks, mix, words_of
 
 BUCKETS = 10_000
 STRENGTH = 60.0
+MAX_TARGET = 20_000
 
 
 def buckets_of(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -83,8 +84,12 @@ def resample(docs: DataFrame, target: DataFrame, share: float) -> DataFrame:
 
 
 def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents, keeping as large a share as the labels call good."""
+    """All documents, keeping as large a share as the labels call good.
+
+    The target model learns from a random sample of at most MAX_TARGET good documents.
+    """
     docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
     share = labels.agg(F.avg("quality")).first()[0]
-    good = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    chosen = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(MAX_TARGET)
+    good = docs.join(F.broadcast(chosen), "doc_id", "left_semi")  # at most MAX_TARGET ids
     return resample(docs, good, 1.0 if share is None else share)
