@@ -8,9 +8,10 @@ its own counts, and each signature position keeps the earliest one. Two signatur
 at a position with a probability equal to the similarity.
 
 Texts that share five positions of a band meet in a bucket, and a pair at 0.8 misses all 24
-bands once in 10,000 times. A bucket compares its members with one centre, not with each other.
-Comparisons count shared shingles of whole texts. Members that are still apart meet new, randomly
-chosen centres until a round finds no further link. Links join documents into classes.
+bands once in 10,000 times. A bucket first compares its members with one centre, not with each
+other. Comparisons count shared shingles of whole texts, and links join documents into classes.
+Classes that still share a bucket then meet through randomly drawn members, several at a time,
+until a turn finds no further link.
 
 A text of one to four words has one shingle. Texts without words, null ones too, are copies of
 each other. Repeated ids and rows are handled like other copies. An empty table gives an empty result.
@@ -19,6 +20,7 @@ each other. Repeated ids and rows are handled like other copies. An empty table
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,10 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
 POSITIONS = BANDS * ROWS
+DRAWS = 8
 _STEP = np.uint64(0xD1342543DE82EF95)
-SIGNED = "doc_id bigint, text_key bigint, node bigint, shingles bigint, bands array<bigint>"
+MARGIN = 0.15
+SIGNED = "doc_id bigint, text_key bigint, node bigint, shingles bigint, bands array<bigint>, sketch array<bigint>"
 
 
 def multisets(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,8 +94,17 @@ def band_keys(earliest: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def sketches(earliest: np.ndarray) -> np.ndarray:
+    """Four bits of each signature position, sixteen positions to a number."""
+    words = np.zeros((len(earliest), -(-POSITIONS // 16)), dtype=np.uint64)
+    bits = mix(earliest.view(np.uint64)) & np.uint64(15)
+    for position in range(POSITIONS):
+        words[:, position // 16] |= bits[:, position] << np.uint64(4 * (position % 16))
+    return words.view(np.int64)
+
+
 def signed(docs: DataFrame) -> DataFrame:
-    """Each document's word sequence as one hash, its number of shingles and its band keys."""
+    """Each document's word sequence as one hash, its number of shingles, band keys and sketch."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
@@ -100,11 +113,12 @@ def signed(docs: DataFrame) -> DataFrame:
                 sums = np.concatenate([[0], np.cumsum(mix(w.hashes + place * _STEP))]).astype(np.uint64)
                 node = (sums[w.first[1:]] - sums[w.first[:-1]]).view(np.int64)
                 texts, keys, counts = multisets(w)
-                bands = band_keys(signatures(texts, keys, counts, part.num_rows))
+                earliest = signatures(texts, keys, counts, part.num_rows)
+                bands, sketch = band_keys(earliest), pa.array(list(sketches(earliest)), pa.list_(pa.int64()))
                 size = np.bincount(texts, weights=counts, minlength=part.num_rows).astype(np.int64)
                 bands = pa.array([list(b) if n else [] for b, n in zip(bands, size, strict=True)], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), part["text_key"], pa.array(node), pa.array(size), bands],
-                                                 names=["doc_id", "text_key", "node", "shingles", "bands"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), part["text_key"], pa.array(node), pa.array(size), bands, sketch],
+                                                 names=["doc_id", "text_key", "node", "shingles", "bands", "sketch"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(sign, SIGNED)
 
@@ -134,20 +148,41 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def bucket_pairs(members: DataFrame, turn: int, similarity: float) -> DataFrame:
-    """Each bucket member outside the bucket's lowest class with a centre from that class.
+def first_pairs(members: DataFrame) -> DataFrame:
+    """Each bucket member with the bucket's smallest node, the same in most of a group's buckets."""
+    centres = staged(members.groupBy("bucket").agg(F.min(F.struct("node", "shingles")).alias("centre")), "near_centres")
+    return members.select("bucket", F.struct("node", "shingles").alias("member")).join(centres, "bucket")
+
+
+def later_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """One member of each class in a bucket with members of up to `DRAWS` other classes there.
+
+    Members and classes are drawn by hash, anew in each turn and bucket. A class of any size
+    therefore adds one row to a bucket, and two classes meet through many different members.
+    """
+    rank = F.xxhash64(F.lit(turn), "bucket", "node")
+    classes = (members.join(labels, "node", "left").groupBy("bucket", F.coalesce("root", "node").alias("root"))
+               .agg(F.min(F.struct(rank.alias("rank"), "node", "shingles")).alias("member")))
+    classes = classes.select("bucket", "root", F.struct("member.node", "member.shingles").alias("member"))
+    draws = [F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(draw), F.col("root")).alias("rank"), "member"))["member"] for draw in range(DRAWS)]
+    centres = classes.groupBy("bucket").agg(F.array_distinct(F.array(*draws)).alias("centres"), F.count("*").alias("n")).where("n > 1")
+    return classes.join(centres.select("bucket", F.explode("centres").alias("centre")), "bucket")
+
+
+def candidates(met: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """The distinct pairs `a`, `b` of nodes that met and whose sizes and sketches allow the similarity.
 
-    The first turn's centre is the smallest node, the same in most of a group's buckets. Later
-    turns draw members of the class by hash, four different ones for a group's buckets.
+    Sketches may agree by `MARGIN` less than the similarity, four standard deviations of their
+    agreement, so a similar pair fails here about once in 100,000 times.
     """
-    rank = F.lit(0) if turn == 0 else F.xxhash64(F.lit(turn), F.pmod("bucket", F.lit(4)), F.col("node"))
-    centres = staged(members.groupBy("bucket").agg(F.min(F.struct("root", rank.alias("rank"), "node", "shingles")).alias("c"),
-                                                   F.max("root").alias("high"))
-                     .where("c.root <> high").select("bucket", F.col("c.node").alias("centre"), F.col("c.shingles").alias("centre_shingles"),
-                                                     F.col("c.root").alias("centre_root")), "near_centres")
-    fits = F.least("shingles", "centre_shingles") >= similarity * F.greatest("shingles", "centre_shingles")
-    return (members.join(centres, "bucket").where((F.col("root") != F.col("centre_root")) & fits)
-            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+    fits = F.least("member.shingles", "centre.shingles") >= similarity * F.greatest("member.shingles", "centre.shingles")
+    pairs = (met.where((F.col("member.node") != F.col("centre.node")) & fits)
+             .select(F.least("member.node", "centre.node").alias("a"), F.greatest("member.node", "centre.node").alias("b")).distinct())
+    for end in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
+    unlike = F.expr("""aggregate(zip_with(sketch_a, sketch_b, (x, y) -> x ^ y), 0, (sum, x) ->
+        sum + bit_count((x | shiftright(x, 1) | shiftright(x, 2) | shiftright(x, 3)) & 1229782938247303441))""")
+    return pairs.where(unlike <= (1 - similarity + MARGIN) * POSITIONS).select("a", "b")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -157,24 +192,22 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """
     rows = staged(signed(docs), "near_signed")
     nodes = staged(rows.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("shingles").alias("shingles"),
-                                            F.first("bands").alias("bands")), "near_nodes")
+                                            F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "near_nodes")
     exploded = nodes.select("node", "shingles", F.explode("bands").alias("bucket"))
     shared = staged(exploded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "near_buckets")
     members = staged(exploded.join(shared, "bucket"), "near_members")
     texts = staged(texts_of(docs, nodes.join(members.select("node").distinct(), "node", "left_semi")), "near_texts")
 
-    tried, links, turn = None, None, 0
-    labels = members.select("node", F.col("node").alias("root")).distinct()
-    while True:
-        pairs = bucket_pairs(members.join(labels, "node", "left").withColumn("root", F.coalesce("root", "node")), turn, similarity)
-        pairs = staged(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near_pairs")
-        found = staged(verified(pairs, texts, similarity), "near_links")
-        if found.isEmpty():
+    tried = staged(candidates(first_pairs(members), nodes, similarity), "near_pairs")
+    labels = components(staged(verified(tried, texts, similarity), "near_links"))
+    open_members = staged(members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 2").select("bucket"), "bucket"), "near_members")
+    for turn in count(1):
+        pairs = staged(candidates(later_pairs(open_members, labels, turn), nodes, similarity).join(tried, ["a", "b"], "left_anti"), "near_pairs")
+        links = staged(verified(pairs, texts, similarity), "near_links")
+        if links.isEmpty():
             break
-        tried = pairs if tried is None else tried.union(pairs)
-        links = found if links is None else links.union(found)
-        labels = components(links)
-        turn += 1
+        tried = tried.union(pairs)
+        labels = components(links, labels)
     rooted = nodes.join(labels, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
     heads = rooted.groupBy("root").agg(F.min("first").alias("head"))
     classes = staged(rooted.join(heads, "root").select("node", "head"), "near_classes")
