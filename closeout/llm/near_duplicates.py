@@ -24,7 +24,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeout.llm.components import components
@@ -155,34 +155,42 @@ def first_pairs(members: DataFrame) -> DataFrame:
 
 
 def later_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """One member of each class in a bucket with members of up to `DRAWS` other classes there.
+    """One member of each class in a bucket with up to `DRAWS` other members and `DRAWS` other classes there.
 
-    Members and classes are drawn by hash, anew in each turn and bucket. A class of any size
-    therefore adds one row to a bucket, and two classes meet through many different members.
+    All are drawn by hash, anew in each turn and bucket. A class of any size therefore adds one
+    row to a bucket. Most drawn members are of the largest class, where a text that is still
+    alone most likely finds its link; the drawn classes let small ones meet each other.
     """
-    rank = F.xxhash64(F.lit(turn), "bucket", "node")
-    classes = (members.join(labels, "node", "left").groupBy("bucket", F.coalesce("root", "node").alias("root"))
-               .agg(F.min(F.struct(rank.alias("rank"), "node", "shingles")).alias("member")))
-    classes = classes.select("bucket", "root", F.struct("member.node", "member.shingles").alias("member"))
-    draws = [F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(draw), F.col("root")).alias("rank"), "member"))["member"] for draw in range(DRAWS)]
-    centres = classes.groupBy("bucket").agg(F.array_distinct(F.array(*draws)).alias("centres"), F.count("*").alias("n")).where("n > 1")
-    return classes.join(centres.select("bucket", F.explode("centres").alias("centre")), "bucket")
+    def rank(kind: str, draw: int, key: str) -> Column:
+        return F.xxhash64(F.lit(kind), F.lit(turn), F.lit(draw), "bucket", key).alias("rank")
 
+    rooted = members.join(labels, "node", "left").select("bucket", F.coalesce("root", "node").alias("root"), "node", "shingles", "sketch")
+    member = F.struct("root", "node", "shingles", "sketch").alias("member")
+    picks = [F.min(F.struct(rank("member", draw, "node"), member)).alias(f"pick_{draw}") for draw in range(DRAWS)]
+    classes = rooted.groupBy("bucket", "root").agg(*picks)
+    by_member = [F.min(f"pick_{draw}")["member"] for draw in range(DRAWS)]
+    by_class = [F.min(F.struct(rank("class", draw, "root"), F.col("pick_0.member").alias("member")))["member"] for draw in range(DRAWS)]
+    centres = (classes.groupBy("bucket").agg(F.array_distinct(F.array(*by_member, *by_class)).alias("centres"), F.count("*").alias("n"))
+               .where("n > 1").select("bucket", F.explode("centres").alias("centre")))
+    return classes.select("bucket", F.col("pick_0.member").alias("member")).join(centres, "bucket").where("member.root <> centre.root")
 
-def candidates(met: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """The distinct pairs `a`, `b` of nodes that met and whose sizes and sketches allow the similarity.
 
-    Sketches may agree by `MARGIN` less than the similarity, four standard deviations of their
+def alike(a: str, b: str, similarity: float) -> Column:
+    """Whether two sketches allow the similarity.
+
+    They may agree by `MARGIN` less than the similarity, four standard deviations of their
     agreement, so a similar pair fails here about once in 100,000 times.
     """
-    fits = F.least("member.shingles", "centre.shingles") >= similarity * F.greatest("member.shingles", "centre.shingles")
-    pairs = (met.where((F.col("member.node") != F.col("centre.node")) & fits)
-             .select(F.least("member.node", "centre.node").alias("a"), F.greatest("member.node", "centre.node").alias("b")).distinct())
-    for end in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
-    unlike = F.expr("""aggregate(zip_with(sketch_a, sketch_b, (x, y) -> x ^ y), 0, (sum, x) ->
+    unlike = F.expr(f"""aggregate(zip_with({a}, {b}, (x, y) -> x ^ y), 0, (sum, x) ->
         sum + bit_count((x | shiftright(x, 1) | shiftright(x, 2) | shiftright(x, 3)) & 1229782938247303441))""")
-    return pairs.where(unlike <= (1 - similarity + MARGIN) * POSITIONS).select("a", "b")
+    return unlike <= (1 - similarity + MARGIN) * POSITIONS
+
+
+def sized_pairs(met: DataFrame, similarity: float) -> DataFrame:
+    """The distinct pairs `a`, `b` of nodes that met and whose sizes allow the similarity."""
+    fits = F.least("member.shingles", "centre.shingles") >= similarity * F.greatest("member.shingles", "centre.shingles")
+    return (met.where((F.col("member.node") != F.col("centre.node")) & fits)
+            .select(F.least("member.node", "centre.node").alias("a"), F.greatest("member.node", "centre.node").alias("b")).distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -198,11 +206,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     members = staged(exploded.join(shared, "bucket"), "near_members")
     texts = staged(texts_of(docs, nodes.join(members.select("node").distinct(), "node", "left_semi")), "near_texts")
 
-    tried = staged(candidates(first_pairs(members), nodes, similarity), "near_pairs")
+    pairs = sized_pairs(first_pairs(members), similarity)
+    for end in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
+    tried = staged(pairs.where(alike("sketch_a", "sketch_b", similarity)).select("a", "b"), "near_pairs")
     labels = components(staged(verified(tried, texts, similarity), "near_links"))
-    open_members = staged(members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 2").select("bucket"), "bucket"), "near_members")
+    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 2").select("bucket")
+    open_members = staged(members.join(crowded, "bucket").join(nodes.select("node", "sketch"), "node"), "near_members")
     for turn in count(1):
-        pairs = staged(candidates(later_pairs(open_members, labels, turn), nodes, similarity).join(tried, ["a", "b"], "left_anti"), "near_pairs")
+        met = later_pairs(open_members, labels, turn).where(alike("member.sketch", "centre.sketch", similarity))
+        pairs = staged(sized_pairs(met, similarity).join(tried, ["a", "b"], "left_anti"), "near_pairs")
         links = staged(verified(pairs, texts, similarity), "near_links")
         if links.isEmpty():
             break
