@@ -40,12 +40,12 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
 def event_order() -> tuple[Column, ...]:
     """Earliest event time first, null times last, then record sequence.
 
-    Deliveries of one record share its sequence; the earliest delivery (by shard day,
-    then shard name) wins, so the choice is deterministic even when a re-delivered copy
-    differs from the original.
+    Deliveries of one record share its sequence; the smallest shard name in text order
+    wins, so the choice is deterministic even when a re-delivered copy differs from the
+    original.
     """
     return (F.col("Event_Time").asc_nulls_last(), F.col("row_seq").asc(),
-            F.col("shard_date").asc_nulls_last(), F.col("table_suffix").asc_nulls_last())
+            F.col("table_suffix").asc_nulls_last())
 
 
 def flag_order() -> tuple[Column, ...]:
@@ -74,6 +74,16 @@ def first_flags(selected: DataFrame) -> DataFrame:
     return first_rows(with_user_key(selected), FLAG_USER_KEYS, flag_order())
 
 
+def first_flags_by_model(selected: DataFrame) -> DataFrame:
+    """The first flag lines, once for each attribution model.
+
+    Labelled before the window, they are partitioned by the same keys as the first events,
+    so a join of the two shuffles neither side again.
+    """
+    labelled = selected.withColumn("model", F.explode(F.array(F.lit("NEW"), F.lit("OLD"))))
+    return first_rows(with_user_key(labelled), EVENT_USER_KEYS, flag_order())
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per distinct combination of the 28 event columns and platform.
 

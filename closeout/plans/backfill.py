@@ -34,18 +34,18 @@ def backfill_close(events: DataFrame, flag_lines: DataFrame, periods=None, **opt
     return MonthlyClose(events, flag_lines, ReportConfig(periods=periods, **options))
 
 
-def monthly_report_backfill(spark: SparkSession, root: str) -> DataFrame:
+def monthly_report_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Partner summaries of every calendar month in the event data, in one run.
 
-    Each month's summary is written under its own period folder, so rerunning one
-    month replaces only that month.
+    Each month's summary is written under its own period folder of `out` (by default a new
+    folder), so rerunning one month there replaces only that month.
     """
     tables = Tables(spark, root)
     close = backfill_close(tables.events, tables.flag_lines)
-    run = run_close(close, run_dir(spark, "monthly_report_backfill"), ("partner_summary",))
+    run = run_close(close, out or run_dir(spark, "monthly_report_backfill"), ("partner_summary",))
     parts = [read_summary(spark, run.folder("partner_summary", p.start), p.start)
              for p in close.cfg.periods]
-    out = parts[0]
+    months = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part)
-    return summary_columns(out, with_period=True)
+        months = months.unionByName(part)
+    return summary_columns(months, with_period=True)

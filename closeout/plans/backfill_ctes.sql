@@ -46,8 +46,7 @@ first_ev AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
             PARTITION BY period_start, region, model, platform, Event_Name, AppsFlyer_ID
-            ORDER BY Event_Time ASC NULLS LAST, row_seq ASC, shard_date ASC NULLS LAST,
-                     table_suffix ASC NULLS LAST) AS rn
+            ORDER BY Event_Time ASC NULLS LAST, row_seq ASC, table_suffix ASC NULLS LAST) AS rn
         FROM attributed)
     WHERE rn = 1
 ),

@@ -64,7 +64,7 @@ class MonthlyClose:
     @cached_property
     def users(self) -> DataFrame:
         """The user table: first events with their first flag (internal keys included)."""
-        return join.join_fraud_flags(self.first_events, self.first_flags,
+        return join.join_fraud_flags(self.first_events, dedup.first_flags_by_model(self.selected_flags),
                                      self.cfg.match_null_ids)
 
     @cached_property

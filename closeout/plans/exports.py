@@ -66,34 +66,35 @@ def fraud_export_load(spark: SparkSession, root: str) -> DataFrame:
         "Rejected_Reason", "Rejected_Reason_Value", "Detection_Date", "Blocked_Reason")
 
 
-def _single(spark: SparkSession, root: str, job: str, outputs) -> tuple:
+def _single(spark: SparkSession, root: str, job: str, outputs, out: str | None) -> tuple:
+    """Run the close for some outputs, under `out` or a new folder; a rerun replaces the period there."""
     close = close_for(spark, root)
-    run = run_close(close, run_dir(spark, job), outputs)
+    run = run_close(close, out or run_dir(spark, job), outputs)
     return close, run, close.cfg.periods[0].start
 
 
-def export_users(spark: SparkSession, root: str) -> DataFrame:
+def export_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The user table of every cell written partitioned by cell, read back."""
-    _, run, start = _single(spark, root, "export_users", ("users",))
+    _, run, start = _single(spark, root, "export_users", ("users",), out)
     return user_columns(read_user_table(spark, run.folder("users", start)), with_period=False)
 
 
-def export_partner_segments(spark: SparkSession, root: str) -> DataFrame:
+def export_partner_segments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """User lists All, Fraud, OrganicFraud and Clean per partner and cell, read back."""
-    _, run, start = _single(spark, root, "export_partner_segments", ("segments",))
+    _, run, start = _single(spark, root, "export_partner_segments", ("segments",), out)
     back = read_segments(spark, run.folder("segments", start))
     cols = list(SEGMENT_COLUMNS)
     return back.select(*cols[:5], "segment", *cols[5:])
 
 
-def export_summaries(spark: SparkSession, root: str) -> DataFrame:
+def export_summaries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Partner lists, summaries and pivots of the period written; summaries read back."""
-    _, run, start = _single(spark, root, "export_summaries", ("partners", "partner_summary", "pivot"))
+    _, run, start = _single(spark, root, "export_summaries", ("partners", "partner_summary", "pivot"), out)
     back = read_summary(spark, run.folder("partner_summary", start), start)
     return summary_columns(back, with_period=True)
 
 
-def export_bounded_parts(spark: SparkSession, root: str) -> DataFrame:
+def export_bounded_parts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The user table as gzip CSV parts of at most 50 MiB before compression."""
-    _, run, start = _single(spark, root, "export_bounded_parts", ("parts",))
+    _, run, start = _single(spark, root, "export_bounded_parts", ("parts",), out)
     return files.describe_csv_parts(spark, run.folder("parts", start), user_table_schema())

@@ -132,17 +132,12 @@ def region_overlap_check(spark: SparkSession, root: str) -> DataFrame:
     country = close.cfg.report_country
     keys = ["model", "platform", "Event_Name"]
     key = ["period_start", "model", "platform", "Event_Name", UID, UID_MISSING]
-    first = close.first_events
-    ru = first.where(F.col("region") == country).select(*key)
-    in_all = ru.join(first.where(F.col("region") == "ALL").select(*key), key, "left_semi")
-    flags = close.first_flags.withColumn("model", F.explode(F.array(F.lit("NEW"), F.lit("OLD"))))
-    parts = (ru.select(*keys, F.lit(1).alias("ru_users"))
-             .unionByName(in_all.select(*keys, F.lit(1).alias("in_all")), allowMissingColumns=True)
-             .unionByName(flags.where(F.col("region") == country)
-                          .select(*keys, F.lit(1).alias("ru_flags")), allowMissingColumns=True)
-             .unionByName(flags.where(F.col("region") == "ALL")
-                          .select(*keys, F.lit(1).alias("all_flags")), allowMissingColumns=True)
-             .fillna(0))
+    in_ru, in_all = F.col("region") == country, F.col("region") == "ALL"
+    users = (close.first_events.groupBy(*key).agg(F.max(in_ru).alias("ru"), F.max(in_all).cast("int").alias("in_all"))
+             .where("ru").select(*keys, F.lit(1).alias("ru_users"), "in_all"))
+    flags = close.first_flags.select(F.explode(F.array(F.lit("NEW"), F.lit("OLD"))).alias("model"), "platform", "Event_Name",
+                                     in_ru.cast("int").alias("ru_flags"), in_all.cast("int").alias("all_flags"))
+    parts = users.unionByName(flags, allowMissingColumns=True).fillna(0)
     grid = close.cells.select(*keys).distinct()
     return _zero_fill(grid, parts, keys, ["ru_users", "in_all", "ru_flags", "all_flags"])
 

@@ -32,19 +32,20 @@ def close_for(spark: SparkSession, root: str, as_of=CLOSE_AS_OF, **options) -> M
     return MonthlyClose(tables.events, tables.flag_lines, cfg)
 
 
-def monthly_partner_report(spark: SparkSession, root: str, as_of=CLOSE_AS_OF) -> DataFrame:
+def monthly_partner_report(spark: SparkSession, root: str, as_of=CLOSE_AS_OF, out: str | None = None) -> DataFrame:
     """The monthly close: per report, platform, conversion event and listed partner,
     counts and rates of fraud, organic-fraud and clean first converters.
 
     Runs the whole close for the month before `as_of`: user table, segment lists,
-    partner lists, summaries, pivots and bounded CSV parts, written under a new folder
-    of the shared folder. Returns the partner summary as written.
+    partner lists, summaries, pivots and bounded CSV parts, written under `out` or a new
+    folder of the shared folder. A rerun replaces the period's folders in `out`. Returns
+    the partner summary as written.
     """
     from ..session import run_dir
     from .monthly import read_summary, run_close
 
     close = close_for(spark, root, as_of)
-    run = run_close(close, run_dir(spark, "monthly_partner_report"))
+    run = run_close(close, out or run_dir(spark, "monthly_partner_report"))
     start = close.cfg.periods[0].start
     return summary_columns(read_summary(spark, run.folder("partner_summary", start), start))
 

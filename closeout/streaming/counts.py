@@ -34,8 +34,7 @@ def first_candidates(events: DataFrame, cfg: ReportConfig) -> DataFrame:
     attributed = dedup.with_user_key(attribution.attribute(scanned, cfg))
     order = F.struct(F.col("Event_Time").isNull().alias("no_time"),
                      F.col("Event_Time").alias("t"), F.col("row_seq").alias("seq"),
-                     F.col("shard_date").isNull().alias("no_shard"),
-                     F.col("shard_date").alias("shard"), F.col("table_suffix").alias("suffix"))
+                     F.col("table_suffix").alias("suffix"))
     return attributed.groupBy(*_STATE_KEYS).agg(F.min(order).alias("first"))
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from closeout.config import Period, ReportConfig
 from closeout.plans.backfill import backfill_close, months_with_events
 from closeout.plans.close import MonthlyClose, summary_columns
+from closeout.plans.monthly import run_close
 from closeout.plans.report import close_for
 from closeout.tables import Tables
 
@@ -31,6 +34,36 @@ def test_first_event_dedup_limits_before_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_user_table_shuffles_each_side_once(spark, data_dir):
+    close = close_for(spark, str(data_dir / "sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(close.users)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_rerun_replaces_only_its_own_month(spark, data_dir, scratch):
+    tables = Tables(spark, str(data_dir / "sf0.001"))
+    months = months_with_events(tables.events)[:2]
+    run = run_close(backfill_close(tables.events, tables.flag_lines, months), str(scratch), ("segments",))
+    november, december = (Path(run.folder("segments", month.start)) for month in months)
+
+    def files(folder):
+        return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+    def partners(folder):
+        return {path.name for path in folder.rglob("partner_dir=*")}
+
+    before, stale = files(november), partners(december)
+    unnamed = tables.events.where(F.col("Partner").isNull())
+    run_close(backfill_close(unnamed, tables.flag_lines, months[1:]), str(scratch), ("segments",))
+    assert files(november) == before
+    assert partners(december) < stale
+
+
 def test_scan_reads_only_needed_columns(spark, data_dir):
     close = close_for(spark, str(data_dir / "sf0.001"))
     partners = close.partners
