@@ -10,8 +10,8 @@ at a position with a probability equal to the similarity.
 Texts that share five positions of a band meet in a bucket, and a pair at 0.8 misses all 24
 bands once in 10,000 times. A bucket first compares its members with one centre, not with each
 other. Comparisons count shared shingles of whole texts, and links join documents into classes.
-Classes that still share a bucket then meet through randomly drawn members, several at a time,
-until a turn finds no further link.
+Where a bucket still holds several classes, every text outside its largest class is then compared
+with all texts of other classes there, so no similar pair that shares a bucket is left apart.
 
 A text of one to four words has one shingle. Texts without words, null ones too, are copies of
 each other. Repeated ids and rows are handled like other copies. An empty table gives an empty result.
@@ -20,7 +20,6 @@ each other. Repeated ids and rows are handled like other copies. An empty table
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,7 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
 POSITIONS = BANDS * ROWS
-DRAWS = 8
+TILE = 128
 _STEP = np.uint64(0xD1342543DE82EF95)
 MARGIN = 0.15
 SIGNED = "doc_id bigint, text_key bigint, node bigint, shingles bigint, bands array<bigint>, sketch array<bigint>"
@@ -154,25 +153,75 @@ def first_pairs(members: DataFrame) -> DataFrame:
     return members.select("bucket", F.struct("node", "shingles").alias("member")).join(centres, "bucket")
 
 
-def later_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """One member of each class in a bucket with up to `DRAWS` other members and `DRAWS` other classes there.
+def tiles(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Bucket members dealt to tiles in which all pairs of different classes meet.
 
-    All are drawn by hash, anew in each turn and bucket. A class of any size therefore adds one
-    row to a bucket. Most drawn members are of the largest class, where a text that is still
-    alone most likely finds its link; the drawn classes let small ones meet each other.
+    The texts outside a bucket's largest class (`rest`) meet all texts of the bucket. Both sides
+    are cut into slices of about `TILE` texts, and a tile is one slice of each, so its size does
+    not grow with the bucket. Buckets with a single class are left out.
     """
-    def rank(kind: str, draw: int, key: str) -> Column:
-        return F.xxhash64(F.lit(kind), F.lit(turn), F.lit(draw), "bucket", key).alias("rank")
-
-    rooted = members.join(labels, "node", "left").select("bucket", F.coalesce("root", "node").alias("root"), "node", "shingles", "sketch")
-    member = F.struct("root", "node", "shingles", "sketch").alias("member")
-    picks = [F.min(F.struct(rank("member", draw, "node"), member)).alias(f"pick_{draw}") for draw in range(DRAWS)]
-    classes = rooted.groupBy("bucket", "root").agg(*picks)
-    by_member = [F.min(f"pick_{draw}")["member"] for draw in range(DRAWS)]
-    by_class = [F.min(F.struct(rank("class", draw, "root"), F.col("pick_0.member").alias("member")))["member"] for draw in range(DRAWS)]
-    centres = (classes.groupBy("bucket").agg(F.array_distinct(F.array(*by_member, *by_class)).alias("centres"), F.count("*").alias("n"))
-               .where("n > 1").select("bucket", F.explode("centres").alias("centre")))
-    return classes.select("bucket", F.col("pick_0.member").alias("member")).join(centres, "bucket").where("member.root <> centre.root")
+    rooted = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    classes = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    largest = F.max(F.struct("n", "root"))
+    mixed = (classes.groupBy("bucket").agg(largest["root"].alias("largest"), F.sum("n").alias("n"), (F.sum("n") - largest["n"]).alias("others"))
+             .where("others > 0 and n > 2"))
+    met = rooted.join(mixed, "bucket").withColumns({"rows": F.ceil(F.col("n") / TILE), "columns": F.ceil(F.col("others") / TILE)})
+
+    def own(slices: str) -> Column:
+        return F.pmod(F.xxhash64("node", F.lit(slices)), F.col(slices))
+
+    def each(slices: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(slices) - 1))
+
+    every = met.select("bucket", own("rows").alias("row"), each("columns").alias("column"), "node", "root", F.lit(False).alias("rest"))
+    rest = met.where("root <> largest").select("bucket", each("rows").alias("row"), own("columns").alias("column"), "node", "root", F.lit(True).alias("rest"))
+    return every.union(rest)
+
+
+def occurrences(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text numbers and keys of all shingles, a repeated one with a key for each time, and each text's number of them."""
+    rows, keys, done = [], [], 0
+    for batch in pa.table({"text": texts}).to_batches():
+        for part in chunks(batch, "text"):
+            text, key, count = multisets(words_of(part["text"]))
+            time = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            rows.append(np.repeat(text, count) + done)
+            keys.append(mix(np.repeat(key, count) + time.astype(np.uint64) * _STEP))
+            done += part.num_rows
+    row = np.concatenate(rows)
+    return row, np.concatenate(keys), np.bincount(row, minlength=done)
+
+
+def similarities(a: pa.ChunkedArray, b: pa.ChunkedArray, width: int = 4096) -> np.ndarray:
+    """Weighted Jaccard similarity of each text of `a` with each text of `b`."""
+    (row_a, key_a, size_a), (row_b, key_b, size_b) = occurrences(a), occurrences(b)
+    both = np.intersect1d(key_a, key_b)
+    common = np.zeros((len(a), len(b)))
+    for low in range(0, len(both), width):
+        part, sides = both[low:low + width], []
+        for row, key, n in ((row_a, key_a, len(a)), (row_b, key_b, len(b))):
+            at = np.minimum(np.searchsorted(part, key), len(part) - 1)
+            found = part[at] == key
+            side = np.zeros((n, len(part)), dtype=np.float32)
+            side[row[found], at[found]] = 1
+            sides.append(side)
+        common += sides[0] @ sides[1].T
+    return common / np.maximum(size_a[:, None] + size_b - common, 1)
+
+
+def tile_links(met: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """One link `a`, `b` for each two classes of a tile that have similar texts there."""
+    def compare(tile: pa.Table) -> pa.Table:
+        rest = tile["rest"].to_numpy()
+        a, b = tile.filter(pa.array(~rest)), tile.filter(pa.array(rest))
+        if not len(a) or not len(b):
+            return tile.select(["node", "root"]).slice(0, 0).rename_columns(["a", "b"])
+        root_a, root_b = a["root"].to_numpy(), b["root"].to_numpy()
+        i, j = np.nonzero((similarities(a["text"], b["text"]) >= similarity) & (root_a[:, None] != root_b))
+        first = np.unique(np.stack([root_a[i], root_b[j]]), axis=1, return_index=True)[1]
+        return pa.table({"a": a["node"].to_numpy()[i[first]], "b": b["node"].to_numpy()[j[first]]})
+
+    return met.join(texts, "node").groupBy("bucket", "row", "column").applyInArrow(compare, "a bigint, b bigint")
 
 
 def alike(a: str, b: str, similarity: float) -> Column:
@@ -209,18 +258,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     pairs = sized_pairs(first_pairs(members), similarity)
     for end in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
-    tried = staged(pairs.where(alike("sketch_a", "sketch_b", similarity)).select("a", "b"), "near_pairs")
-    labels = components(staged(verified(tried, texts, similarity), "near_links"))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 2").select("bucket")
-    open_members = staged(members.join(crowded, "bucket").join(nodes.select("node", "sketch"), "node"), "near_members")
-    for turn in count(1):
-        met = later_pairs(open_members, labels, turn).where(alike("member.sketch", "centre.sketch", similarity))
-        pairs = staged(sized_pairs(met, similarity).join(tried, ["a", "b"], "left_anti"), "near_pairs")
-        links = staged(verified(pairs, texts, similarity), "near_links")
-        if links.isEmpty():
-            break
-        tried = tried.union(pairs)
-        labels = components(links, labels)
+    alike_pairs = staged(pairs.where(alike("sketch_a", "sketch_b", similarity)).select("a", "b"), "near_pairs")
+    labels = components(staged(verified(alike_pairs, texts, similarity), "near_links"))
+    labels = components(staged(tile_links(tiles(members, labels), texts, similarity), "near_links"), labels)
     rooted = nodes.join(labels, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
     heads = rooted.groupBy("root").agg(F.min("first").alias("head"))
     classes = staged(rooted.join(heads, "root").select("node", "head"), "near_classes")

@@ -44,6 +44,21 @@ def test_classes_equal_a_comparison_of_all_pairs(spark):
     assert {row.doc_id: row.class_id for row in classes.collect()} == roots(range(len(texts)), links)
 
 
+def test_a_similar_pair_is_found_among_many_variants(spark):
+    # an invented form: two texts have one changed word, all others four, which is too many for a link
+    draw = random.Random(7)
+    pair = sorted(draw.sample(range(2000), 2))
+    texts = []
+    for variant in range(2000):
+        words = [f"w{at}" for at in range(120)]
+        for at in draw.sample(range(5, 115, 6), 1 if variant in pair else 4):
+            words[at] = f"v{variant}at{at}"
+        texts.append(" ".join(words))
+    assert similarity(*(shingles(texts[at]) for at in pair)) >= SIMILARITY
+    classes = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert [[row.class_id, row.doc_id] for row in classes.where("doc_id <> class_id").collect()] == [pair]
+
+
 def test_components_are_extended_by_new_links(spark):
     draw = random.Random(3)
     links = [(draw.randrange(60), draw.randrange(60)) for _ in range(45)]
