@@ -65,15 +65,13 @@ def uniform(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / float(1 << 53)
 
 
-def permuted(sizes: DataFrame, sources: DataFrame, slices: int, seed: int) -> DataFrame:
-    """The documents with `before`: the words ahead of each in its source's random order.
+def running(keyed: DataFrame, slices: int) -> DataFrame:
+    """The documents with `before`: the words ahead of each in its source's order by `key`.
 
     A source is cut into slices by the random key; slice totals give each slice's start and a
     window inside the slice gives the rest, so a source with most of the rows is many windows.
     """
-    keyed = (sizes.join(sources, sizes.source.eqNullSafe(sources.source)).drop("source")
-             .withColumn("key", uniform(F.lit(seed), F.col("content")))
-             .withColumn("slice", F.floor(F.col("key") * slices).cast("int")))
+    keyed = keyed.withColumn("slice", F.floor(F.col("key") * slices).cast("int"))
     totals = keyed.groupBy("source_no", "slice").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source_no").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("source_no", "slice", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
@@ -83,23 +81,39 @@ def permuted(sizes: DataFrame, sources: DataFrame, slices: int, seed: int) -> Da
             .drop("slice", "start", "inside"))
 
 
-def drawn(ordered: DataFrame) -> DataFrame:
-    """The documents with `copies`, how often the mix takes each.
+def permuted(sizes: DataFrame, sources: DataFrame, slices: int, seed: int) -> DataFrame:
+    """The documents with their source's target, a random `key` and the words `before` them in its order."""
+    keyed = (sizes.join(sources, sizes.source.eqNullSafe(sources.source)).drop("source")
+             .withColumn("key", uniform(F.lit(seed), F.col("content"))))
+    return running(keyed, slices)
+
+
+def drawn(ordered: DataFrame, slices: int) -> DataFrame:
+    """The documents with `copies`, how often the mix takes each, and `place`.
 
     A source is taken whole as often as its target allows, then its documents in random order up
-    to the rest of the target. The largest other document that still fits fills the last gap.
+    to the rest of the target. A document too long for what is left is passed over, and those
+    behind it that still fit are taken in the same way, until none fits. `place` counts the words
+    taken before a document in this last, partial pass and is null if that leaves it out.
     """
     full = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    rest = F.col("target") - full * F.col("source_size")
-    fits = (F.col("before") + F.col("size") <= rest) & (F.col("size") > 0)
-    ordered = ordered.withColumns({"full": full, "rest": rest, "fits": fits})
-    gaps = (ordered.groupBy("source_no").agg((F.first("rest") - F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0))).alias("gap")))
-    spare = ordered.where(~F.col("fits") & (F.col("size") > 0)).join(gaps, "source_no").where(F.col("size") <= F.col("gap"))
-    filler = spare.groupBy("source_no").agg(F.max(F.struct("size", "content", "row"))["row"].alias("filler"))
-    return (ordered.join(filler, "source_no", "left")
-            .withColumn("copies", (F.col("full") + (F.col("fits") | F.coalesce(F.col("row") == F.col("filler"), F.lit(False)))
-                                   .cast("int")).cast("int"))
-            .drop("full", "rest", "fits", "filler"))
+    ordered = staged(ordered.withColumn("full", full), "mix_order")
+    gaps = ordered.groupBy("source_no").agg(F.first(F.col("target") - F.col("full") * F.col("source_size")).alias("gap"), F.lit(0).cast("long").alias("used"))
+    fits = F.col("before") + F.col("size") <= F.col("gap")
+    spare = ordered.where("size > 0").select("source_no", "row", "key", "size", "before").join(F.broadcast(gaps), "source_no")
+    taken = None
+    while True:
+        spare = staged(spare.withColumn("fits", fits), "mix_spare")
+        new = spare.where("fits").select("row", (F.col("used") + F.col("before")).alias("place"))
+        taken = new if taken is None else taken.union(new)
+        words = F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0))
+        gaps = spare.groupBy("source_no").agg((F.first("gap") - words).alias("gap"), (F.first("used") + words).alias("used"))
+        left = spare.where("not fits").select("source_no", "row", "key", "size").join(F.broadcast(gaps), "source_no").where("size <= gap")
+        if left.isEmpty():
+            break
+        spare = running(left, slices)
+    return (ordered.join(taken, "row", "left")
+            .withColumn("copies", (F.col("full") + F.col("place").isNotNull().cast("int")).cast("int")).drop("full"))
 
 
 def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
@@ -149,7 +163,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int
     sizes = staged(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "source", "text").alias("content"),
                                (F.monotonically_increasing_id() if row is None else row).alias("row")), "mix_sizes")
     sources = staged(source_targets(sizes, weights), "mix_sources")
-    chosen = staged(drawn(permuted(sizes, sources, 16 * partitions(spark), seed)), "mix_drawn")
+    slices = 16 * partitions(spark)
+    chosen = staged(drawn(permuted(sizes, sources, slices, seed), slices), "mix_drawn")
 
     levels = max(0, partitions(spark) - 1).bit_length()
     words = sources.agg(F.sum("source_size")).first()[0] or 0
@@ -160,8 +175,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int
     dealt = (tree.withColumn("end", F.sum("blocks").over(until)).where("blocks > 0")
              .select("source_no", "shard", F.explode(F.sequence(F.col("end") - F.col("blocks"), F.col("end") - 1)).alias("block")))
 
+    ahead = F.when(F.col("copy") == F.col("copies") - 1, F.coalesce("place", "before")).otherwise(F.col("before"))
     copies = (chosen.where("copies > 0").select("*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
-              .withColumn("block", F.floor(F.least(F.col("copy") * F.col("source_size") + F.col("before"), F.col("target")) / block)))
+              .withColumn("block", F.floor(F.least(F.col("copy") * F.col("source_size") + ahead, F.col("target")) / block)))
     shards = copies.join(dealt, ["source_no", "block"]).groupBy("row").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
     kept = ["doc_id", "row", "size", "source_size", "target", "copies"]
     placed = chosen.where("copies > 0").join(shards, "row").select(*kept, "shards")
