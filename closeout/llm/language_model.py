@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from closeout.llm.frames import in_split, partitions, staged, table
 from closeout.llm.tokens import chunks, mix, words_of
 
-ORDER = 2
+ORDER = 3
 DISCOUNTED = 5
 _START, _END = mix(np.array([0x5354, 0x454E], dtype=np.uint64))
 _NEXT = np.uint64(0xD1342543DE82EF95)
@@ -203,7 +203,7 @@ def score_blocks(blocks: DataFrame, totals: DataFrame, shares: list[np.ndarray],
 def score_documents(docs: DataFrame, held_out: F.Column, order: int = ORDER) -> DataFrame:
     """Score all documents by a model of those that are not held out."""
     n = partitions(docs.sparkSession)
-    blocks = docs.select(F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 200)), F.lit(2 * n)).cast("int").alias("block"),
+    blocks = docs.select(F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 200)), F.lit(4 * n)).cast("int").alias("block"),
                          "doc_id", "text", held_out.alias("held_out"))
     tables = add_counts(count_grams(blocks, order, n))
     of = {r.level: r for r in tables.where("kind = 'count'").groupBy("level").agg(
