@@ -124,13 +124,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """All words of the texts; `lower` turns A to Z, and no other letters, to lower case."""
+def words_of(texts: pa.Array, lower: bool = False, gaps: np.ndarray = _SPACE) -> Words:
+    """All words of the texts; `lower` turns A to Z, and no other letters, to lower case.
+
+    `gaps` marks the bytes between words, white space unless others are given.
+    """
     data, bounds = text_bytes(texts)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~_SPACE[data]
+    inside[:-1] = ~gaps[data]
     change = inside[1:] != inside[:-1]
     begins = np.zeros(len(data) + 1, dtype=bool)
     begins[1:] = change & inside[1:]
