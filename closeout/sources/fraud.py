@@ -7,10 +7,14 @@ Columns are therefore always bound by header name, never by position.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import parse_flag_time
 from ..functions.text import clear_null_tokens, header_name
@@ -137,43 +141,55 @@ def read_export_parquet(spark: SparkSession, path: str) -> DataFrame:
 def read_export_csv(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Read CSV downloads of one export, keeping every file's own column layout.
 
-    A multi-file CSV read binds columns by position, so files whose headers differ would be
-    silently mixed up. Files are grouped by header line and each group is read with its
-    own header; the groups are then united by name. `row_seq` numbers lines in file order,
-    files taken in path order. Values stay text.
+    `paths` are files or folders. A multi-file CSV read binds columns by position, so files whose
+    headers differ would be silently mixed up. Files are grouped by header line and each group is
+    read with its own header; the groups are then united by name. A file without a required column
+    is an error. `row_seq` numbers lines in file order, files taken in path order. Values stay text.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    # the file list of one export is small: a few downloads per app and period; listing
-    # them through the binary-file source reads no file contents
-    listed = spark.read.format("binaryFile").load(list(paths)).select("path").collect()
+    headers = _csv_headers(spark, [paths] if isinstance(paths, str) else list(paths))
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for f in sorted(r["path"] for r in listed):
-        cols = tuple(_csv_reader(spark).csv(f).columns)
-        layouts.setdefault(cols, []).append(f)
+    for path, columns in headers.items():
+        check_layout(columns, path)
+        layouts.setdefault(columns, []).append(path)
+    if not layouts:
+        raise ExportLayoutError(f"no CSV file with a header in {paths}")
     parts = []
-    for cols, group in layouts.items():
-        part = _csv_reader(spark).csv(group)
-        part = part.select("*", F.col("_metadata.file_path").alias("_file"),
-                           F.monotonically_increasing_id().alias("_pos"))
-        parts.append(normalize_headers(part))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
+    for columns, group in layouts.items():
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+        parts.append(_csv_reader(spark).schema(schema).csv(group).select(
+            "*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos")))
+    lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    sizes = lines.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each download
+    offsets = sizes.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     # a multi-line CSV file is never split, so ids within one file follow its line order
     line = F.row_number().over(Window.partitionBy("_file").orderBy("_pos"))
-    out = out.withColumn("_line", line)
-    sizes = out.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    out = out.join(F.broadcast(offsets.select("_file", "_offset")), "_file")
-    return (out.withColumn("row_seq", (F.col("_offset") + F.col("_line")).cast("long"))
+    return (lines.withColumn("_line", line).join(offsets, "_file")
+            .withColumn("row_seq", (F.col("_offset") + F.col("_line")).cast("long"))
             .drop("_file", "_pos", "_line", "_offset"))
 
 
+def _csv_headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, ...]]:
+    """Each file's normalized column names in path order: one small row for each download."""
+    first = (spark.read.text(paths).where("_metadata.file_block_start = 0")
+             .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+             .groupBy("file").agg(F.min_by("value", "at").alias("header")))
+    return {unquote(r["file"]): tuple(header_name(c) for c in next(csv.reader([r["header"].removeprefix("\ufeff")])))
+            for r in sorted(first.collect(), key=lambda r: r["file"])}
+
+
 def _csv_reader(spark: SparkSession):
     """CSV options of an export download: header row, quoted multi-line values, all text."""
-    return (spark.read.option("header", True).option("multiLine", True)
-            .option("escape", '"').option("inferSchema", False))
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+
+
+def in_time_zone(lines: DataFrame, recorded: str, reported: str) -> DataFrame:
+    """Flag lines with their times moved from one time zone to another, still as text.
+
+    Text that is not a time stays as it is, so that a report that needs it can reject it.
+    """
+    def moved(name: str) -> Column:
+        time = F.when(F.col(name).rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), F.col(name).try_cast("timestamp_ntz"))
+        return F.coalesce(F.convert_timezone(F.lit(recorded), F.lit(reported), time).cast("string"), F.col(name))
+
+    return lines.withColumns({name: moved(name) for name in FLAG_TIME_COLUMNS})

@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from closeout.config import ReportConfig
+from closeout.plans.downloads import close_downloads
 from closeout.plans.exports import load_event_shards, load_flag_table, read_flag_table
-from closeout.schemas import FLAG_KEPT_COLUMNS
+from closeout.plans.monthly import read_user_table
+from closeout.schemas import FLAG_KEPT_COLUMNS, FLAG_REQUIRED_DROP_COLUMNS
 from closeout.sources.events import read_event_table
 from closeout.sources.fraud import ExportLayoutError, flag_lines, raw_flag_lines, read_export_csv
 
@@ -77,3 +80,50 @@ def test_flag_table_reload_replaces_platform(spark, scratch):
     assert back.where("platform = 'Android'").count() == len(FLAGS)
     assert back.where("platform = 'iOS'").count() == 1
     assert dict(back.dtypes)["Event_Time"] == "timestamp_ntz"
+
+
+def download(folder, name, header, rows):
+    """One CSV download with every value quoted. All values are made up for the test."""
+    folder.mkdir(exist_ok=True)
+    lines = [",".join('"' + v.replace('"', '""') + '"' for v in row) for row in [header, *rows]]
+    (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8", newline="")
+
+
+def download_rows(header, *flags):
+    return [["" if c not in flag else flag[c] for c in header] for flag in flags]
+
+
+HEADER = [c.replace("_", " ") for c in (*FLAG_KEPT_COLUMNS, *FLAG_REQUIRED_DROP_COLUMNS)]
+
+
+def test_csv_text_survives_in_files_of_two_layouts(spark, scratch):
+    odd = ['say "no", twice', "two\nlines\r\nhere", "  outer  ", "back\\slash", "NA"]
+    flags = [{"AppsFlyer ID": f"u{i}", "Fraud Reason": text} for i, text in enumerate(odd)]
+    other = list(reversed(HEADER))
+    download(scratch / "exports", "a b.csv", HEADER, download_rows(HEADER, *flags[:3]))
+    download(scratch / "exports", "c.csv", other, download_rows(other, *flags[3:]))
+    lines = flag_lines({"iOS": read_export_csv(spark, str(scratch / "exports"))})
+    got = [(r.row_seq, r.AppsFlyer_ID, r.Fraud_Reason) for r in lines.orderBy("row_seq").collect()]
+    assert got == [(i + 1, f"u{i}", None if text == "NA" else text) for i, text in enumerate(odd)]
+
+
+def test_a_download_without_a_required_column_fails(spark, scratch):
+    short = [c for c in HEADER if c != "IP"]
+    download(scratch / "exports", "a.csv", HEADER, download_rows(HEADER, {}))
+    download(scratch / "exports", "b.csv", short, download_rows(short, {}))
+    with pytest.raises(ExportLayoutError, match="b.csv.*IP"):
+        read_export_csv(spark, str(scratch / "exports"))
+
+
+def test_close_from_downloads_selects_dates_after_moving_the_clock(spark, scratch):
+    events = events_frame(spark, rows=[(i, f"u{i}", "RU", "ftd1", "2024-01-02", "2024-01-05", "A", "x", None) for i in range(4)])
+    at = ["2023-12-31 20:59:59", "2023-12-31 21:00:00", "2024-01-31 20:59:59", "2024-01-31 21:00:00"]
+    flags = [{"AppsFlyer ID": f"u{i}", "Event Name": "ftd1", "Event Time": t, "Install Time": t, "Fraud Reason": "bots"} for i, t in enumerate(at)]
+    download(scratch / "exports", "a.csv", HEADER, download_rows(HEADER, *flags))
+    cfg = ReportConfig.for_period("2024-01-01", "2024-01-31")
+    for _ in range(2):  # a rerun replaces the period
+        run = close_downloads(spark, events, {"Android": str(scratch / "exports")}, cfg, str(scratch / "close"))
+    users = read_user_table(spark, run.folder("users", cfg.periods[0].start)).where("region = 'ALL' and model = 'NEW'").collect()
+    assert {u.AppsFlyer_ID: str(u.flag_Install_Time) for u in users} == {
+        "u0": "None", "u1": "2024-01-01 00:00:00", "u2": "2024-01-31 23:59:59", "u3": "None"}
+    assert {output for output, _ in run.folders} == {"users", "segments", "partners", "partner_summary", "pivot"}
