@@ -9,10 +9,14 @@ from closeout.config import ReportConfig
 from closeout.operators.join import user_columns
 from closeout.plans.close import MonthlyClose
 from closeout.plans.merge import merge_flags, read_stored_users, store_users
+from closeout.plans.monthly import read_summary, run_close
 from closeout.plans.report import approx_distinct_users_by_partner, close_for
+from closeout.plans.restatement import restate
+from closeout.sources.fraud import flag_lines
 from closeout.tables import Tables
 
 from .compare import assert_same
+from .fixture import events_frame, export_frame
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -70,3 +74,29 @@ def test_month_over_month_matches_single_months(spark, data_dir):
         prev_key = (earlier[-1], *key[1:]) if earlier else None
         expected_prev = single.get(prev_key) if prev_key and Period.month_of(earlier[-1]).end_exclusive == key[0] else None
         assert (prev_total, prev_pct) == (expected_prev or (None, None))
+
+
+def test_restatement_replaces_the_close_and_then_changes_nothing(spark, scratch):
+    """u0 gains a reason; u1 loses one, because its late line stands first in the export. Flags are made up for the test."""
+    events = events_frame(spark, rows=[(i, f"u{i}", "KZ", "ftd1", "2024-01-02", "2024-01-05", "AB"[i], "x", None) for i in range(2)])
+    known = [(5, "u1", "KZ", "ftd1", "2024-01-05 00:00:00", "bots", None)]
+    late = [(1, "u0", "KZ", "ftd1", "2024-01-05 00:00:00", "bots", "organic"), (2, "u1", "KZ", "ftd1", "2024-01-05 00:00:00", None, None)]
+    cfg, out = ReportConfig.for_period("2024-01-01", "2024-01-31"), str(scratch / "close")
+
+    def close(rows):
+        return MonthlyClose(events, flag_lines({"Android": export_frame(spark, rows=rows), "iOS": export_frame(spark, rows=[])}), cfg)
+
+    def stored():
+        folder = f"{out}/partner_summary/period_start=2024-01-01"
+        return sorted(map(tuple, read_summary(spark, folder, cfg.periods[0].start).where("total > 0").collect()))
+
+    outputs = ("users", "partner_summary", "pivot")
+    run_close(close(known), out, outputs)
+    before = stored()
+    changes = restate(close(known + late), out, str(scratch / "changes"), outputs).where("model = 'NEW'").collect()
+    assert sorted((c.Partner, c.total, c.first_fraud, c.fraud, c.first_organic_fraud, c.organic_fraud) for c in changes) == [
+        ("A", 1, 0, 1, 0, 1), ("B", 1, 1, 0, 0, 0)]
+    after = stored()
+    assert after != before
+    assert restate(close(known + late), out, str(scratch / "again"), outputs).count() == 0
+    assert stored() == after
