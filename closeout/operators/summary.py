@@ -42,29 +42,30 @@ def partner_event_grid(partners: DataFrame, event_names: Sequence[str] = CONVERS
     return partners.withColumn("Event_Name", F.explode(F.array(*[F.lit(e) for e in event_names])))
 
 
-def _user_measures(users: DataFrame) -> DataFrame:
+def _user_measures(users: DataFrame, weight: Column) -> DataFrame:
     fraud = F.col("Fraud_Reason").isNotNull()
     organic = F.col("Rejected_Reason_Value") == F.lit("organic")
     return (users.where(F.col("Partner").isNotNull())
             .select(*SUMMARY_KEYS,
-                    fraud.cast("long").alias("fraud"),
-                    F.coalesce(organic, F.lit(False)).cast("long").alias("organic_fraud"),
-                    (~fraud).cast("long").alias("clean"),
-                    F.lit(1).cast("long").alias("total")))
+                    (weight * fraud.cast("long")).alias("fraud"),
+                    (weight * F.coalesce(organic, F.lit(False)).cast("long")).alias("organic_fraud"),
+                    (weight * (~fraud).cast("long")).alias("clean"),
+                    weight.cast("long").alias("total")))
 
 
 def count_partners(users: DataFrame, partners: DataFrame,
-                   event_names: Sequence[str] = CONVERSION_EVENTS) -> DataFrame:
+                   event_names: Sequence[str] = CONVERSION_EVENTS, weight: Column | None = None) -> DataFrame:
     """Fraud, organic fraud, clean and total first converters per listed partner and cell.
 
     Organic fraud is taken over all users of the partner, so a user with no fraud reason
     and value 'organic' is both clean and organic fraud. Zero rows come from the grid.
     Grid and user rows are united and summed in one aggregate, which combines map-side:
-    one shuffle, no join, and no skew from a partner holding most users.
+    one shuffle, no join, and no skew from a partner holding most users. A row counts `weight`
+    times, once unless given; a weight of -1 takes an earlier count back.
     """
     grid = partner_event_grid(partners, event_names).select(
         *SUMMARY_KEYS, *[F.lit(0).cast("long").alias(m) for m in COUNT_MEASURES])
-    both = grid.unionByName(_user_measures(users))
+    both = grid.unionByName(_user_measures(users, F.lit(1) if weight is None else weight))
     return both.groupBy(*SUMMARY_KEYS).agg(*[F.sum(m).alias(m) for m in COUNT_MEASURES])
 
 

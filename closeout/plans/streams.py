@@ -52,8 +52,10 @@ def stream_partner_counts(spark: SparkSession, root: str) -> DataFrame:
     """The December partner summary kept current over a stream of event rows."""
     tables = Tables(spark, root)
     cfg = ReportConfig.for_month_before(CLOSE_AS_OF)
-    first_flags = dedup.first_flags(select_flags(tables.flag_lines, cfg))
     base = run_dir(spark, "stream_partner_counts")
+    first_flags = dedup.first_flags(select_flags(tables.flag_lines, cfg))
+    first_flags.write.parquet(f"{base}/first_flags")
+    first_flags = spark.read.schema(first_flags.schema).parquet(f"{base}/first_flags")
     query = start_partner_counts(spark, tables.path(EVENTS_TABLE), first_flags, cfg,
                                  f"{base}/summary", f"{base}/checkpoint")
     query.awaitTermination()

@@ -1,72 +1,116 @@
 """A partner fraud summary kept current while event rows arrive as a stream.
 
-State: for every (period, region, model, platform, event, user, partner) the earliest
-attributed row seen so far, as a streaming aggregate in the checkpointed state store.
-Copies of a record fold into the same minimum, and a late row that arrives after later
-ones still competes by event time and sequence. Each trigger emits the state in complete
-mode; `foreachBatch` then picks the first row per user and cell, joins the first flags
-and rewrites the summary, which makes a replayed batch harmless.
-
-The state holds one small row per user, cell and partner, and each trigger recomputes
-the month's summary from it: the cost per trigger grows with the month's users, not
-with the delivered rows.
+State: for every user, the earliest attributed row seen so far in each cell and its partner. A trigger
+emits only what changed: a user gained by a partner, and the same user lost by another one if an
+earlier row has arrived late. These changes are added to the stored counts, so a trigger's cost
+follows the rows that arrived and the length of the summary, not the month's users.
+
+A batch reads the counts that the batch before it stored and writes its own beside them, so a
+batch replayed after a failure counts once. Copies of a record change nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..config import ReportConfig
 from ..operators import attribution, dedup, join, summary
-from ..schemas import event_schema
+from ..schemas import COUNT_MEASURES, event_schema
 from ..sources.events import label_periods, scan_shards
 from .ingest import stream_files
 
-_STATE_KEYS = ("period_start", "region", "model", "platform", "Event_Name",
-               dedup.UID, dedup.UID_MISSING, "Partner")
-
-
-def first_candidates(events: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Streaming aggregate: earliest attributed row per user, cell and partner."""
-    scanned = label_periods(scan_shards(events, cfg.periods, cfg.extra_days), cfg.periods,
-                            cfg.extra_days)
-    attributed = dedup.with_user_key(attribution.attribute(scanned, cfg))
-    order = F.struct(F.col("Event_Time").isNull().alias("no_time"),
-                     F.col("Event_Time").alias("t"), F.col("row_seq").alias("seq"),
-                     F.col("table_suffix").alias("suffix"))
-    return attributed.groupBy(*_STATE_KEYS).agg(F.min(order).alias("first"))
-
-
-def summary_from_candidates(candidates: DataFrame, first_flags: DataFrame,
-                            cfg: ReportConfig) -> DataFrame:
-    """Partner summary from the candidate state: partners, first events, flags, counts."""
-    partners = (candidates.where(F.col("Partner").isNotNull())
-                .select("period_start", "region", "model", "platform", "Partner").distinct())
-    w = Window.partitionBy(*dedup.EVENT_USER_KEYS).orderBy(F.col("first").asc())
-    first = (candidates.withColumn("_rank", F.row_number().over(w))
-             .where(F.col("_rank") == 1).drop("_rank"))
+_ORDER = ("at", "seq", "suffix")
+_USER, _CELL = ("period_start", "platform", dedup.UID, dedup.UID_MISSING), ("region", "model", "Event_Name")
+_KEY_TYPES = (f"period_start date, platform string, {dedup.UID} string, {dedup.UID_MISSING} boolean, "
+              "region string, model string, Event_Name string")
+_ARRIVED = f"{_KEY_TYPES}, Partner string, at string, seq long, suffix string"
+_CHANGED = f"{_KEY_TYPES}, Partner string, change long"
+_COUNTS = ("period_start date, region string, model string, platform string, Event_Name string, Partner string, "
+           + ", ".join(f"{m} long" for m in COUNT_MEASURES))
+_LAST = "~"  # sorts after every time and shard name
+
+
+def earliest_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each batch's earliest row per user, cell and partner, so that a busy id sends few rows to its task."""
+    for frame in frames:
+        yield frame.sort_values(list(_ORDER)).drop_duplicates([*_USER, *_CELL, "Partner"])
+
+
+def changed_users(user: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Who gains (1) and who loses (-1) a user in a cell; every partner of an arrived row also has a row of 0."""
+    first = json.loads(state.get[0]) if state.exists else {}
+    changes = []
+    for frame in frames:
+        for region, model, event, partner, *order in zip(*(frame[c].tolist() for c in (*_CELL, "Partner", *_ORDER)), strict=True):
+            cell = f"{region} {model} {event}"
+            changes.append((*user, region, model, event, partner, 0))
+            if cell not in first or order < first[cell][0]:
+                changes.append((*user, region, model, event, partner, 1))
+                if cell in first:
+                    changes.append((*user, region, model, event, first[cell][1], -1))
+                first[cell] = order, partner
+    state.update((json.dumps(first),))
+    yield pd.DataFrame(changes, columns=[*_USER, *_CELL, "Partner", "change"])
+
+
+def user_changes(events: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Streamed changes of each cell's first converters."""
+    scanned = label_periods(scan_shards(events, cfg.periods, cfg.extra_days), cfg.periods, cfg.extra_days)
+    arrived = dedup.with_user_key(attribution.attribute(scanned, cfg)).select(
+        *_USER, *_CELL, "Partner", F.coalesce(F.col("Event_Time").cast("string"), F.lit(_LAST)).alias("at"),
+        F.col("row_seq").alias("seq"), F.coalesce("table_suffix", F.lit(_LAST)).alias("suffix"))
+    return arrived.mapInPandas(earliest_rows, _ARRIVED).groupBy(*_USER).applyInPandasWithState(
+        changed_users, _CHANGED, "first_rows string", "update", GroupStateTimeout.NoTimeout)
+
+
+def counts_of(changes: DataFrame, first_flags: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """What the changes add to each listed partner's counts."""
     flags = join.flag_side(first_flags)
     if not cfg.match_null_ids:
         flags = flags.where(~F.col(dedup.UID_MISSING))
-    users = first.join(flags, list(join.JOIN_KEYS), "left")
-    return summary.add_rates(summary.count_partners(users, partners, cfg.event_names))
+    partners = changes.where(F.col("Partner").isNotNull()).select(*summary.REPORT_KEYS, "Partner").distinct()
+    users = changes.where("change <> 0").join(flags, list(join.JOIN_KEYS), "left")
+    return summary.count_partners(users, partners, cfg.event_names, F.col("change"))
 
 
 def start_partner_counts(spark: SparkSession, source: str, first_flags: DataFrame,
                          cfg: ReportConfig, output: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Stream event files from `source`; after each trigger the summary is in `output`."""
+    """Stream event files from `source`; after each trigger the summary is in `output`.
+
+    `first_flags` must be the same whenever the stream restarts from its checkpoint, as a user who
+    changes partner is taken back with the flag that was counted. The counts behind the summary lie
+    in `output` with `_counts` added, the last two batches' each in its own folder.
+    """
     reader = spark.readStream.schema(event_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    candidates = first_candidates(stream_files(spark, reader, source), cfg)
+    changes = user_changes(stream_files(spark, reader, source), cfg)
+
+    def slot(batch_id: int) -> str:
+        return f"{output.rstrip('/')}_counts/{batch_id % 2}"
+
+    def stored(df: DataFrame, folder: str, schema: str) -> DataFrame:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+        return df.sparkSession.read.schema(schema).parquet(folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = summary_from_candidates(batch, first_flags, cfg)
-        out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period_start", "region", "model").parquet(output)
+        changes = stored(batch, f"{slot(batch_id)}/changes", _CHANGED)  # read twice below, computed once
+        counts = counts_of(changes, first_flags, cfg)
+        if batch_id:
+            before = batch.sparkSession.read.schema(_COUNTS).parquet(f"{slot(batch_id - 1)}/counts")
+            counts = counts.unionByName(before).groupBy(*summary.SUMMARY_KEYS).agg(*[F.sum(m).alias(m) for m in COUNT_MEASURES])
+        counts = stored(counts, f"{slot(batch_id)}/counts", _COUNTS)
+        (summary.add_rates(counts).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("period_start", "region", "model").parquet(output))
 
-    writer = (candidates.writeStream.outputMode("complete")
+    writer = (changes.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -72,6 +72,9 @@ def test_live_summary_equals_batch_after_restart(spark, scratch):
     out, ckpt = str(scratch / "summary"), str(scratch / "ckpt")
     start_partner_counts(spark, f"{src}/*", first_flags, cfg, out, ckpt).awaitTermination()
     doubled.where("row_seq % 2 = 1").coalesce(1).write.parquet(str(src / "b"))
+    start_partner_counts(spark, f"{src}/*", first_flags, cfg, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    # copies alone leave every figure as it is
+    doubled.where("row_seq < 9").coalesce(1).write.parquet(str(src / "c"))
     start_partner_counts(spark, f"{src}/*", first_flags, cfg, out, ckpt).awaitTermination()
     got = summary_columns(spark.read.parquet(out)).toPandas()
     assert_same(got, expected)
