@@ -30,22 +30,26 @@ from closeout.llm.tokens import chunks, code_points, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
 PLAIN = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "A-Za-z0-9._%+@-"),
-    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "0-9."),
+    "email": (r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "A-Za-z0-9._%+@-"),
+    "ip": (r"(?<![0-9])[0-9]++(\.[0-9]++){3}", "0-9."),
     "card": (r"[0-9]([\x20-]?[0-9])+", r"0-9\x20-"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"+\x20().0-9-"),
 }
+_HOST = r"(?:at|@) ?[)\]]? ?[\w-]{2,63}(?:(?:\.| ?[(\[]? ?dot ?[)\]]? )[A-Za-z]{2,12}){1,3}\b"
 LOOSE = {
-    "email": re.compile(r"[\w.+-]{2,64} ?[(\[]? ?(?:at|@) ?[)\]]? ?[\w-]{2,63}(?:(?:\.| ?[(\[]? ?dot ?[)\]]? )[A-Za-z]{2,12}){1,3}\b"),
+    "email": re.compile(r"[\w.+-]{2,64} ?[(\[]? ?" + _HOST),
+    "ip": re.compile(r"(?<![\w.])\d{1,3}(?:(?: ?[(\[](?:\.|dot)[)\]] ?| \. | dot )\d{1,3}){3}(?![\w.])"),
     "card": re.compile(r"\b\d{4}[ ./_-]{1,3}\d{4}[ ./_-]{1,3}\d{4}[ ./_-]{1,3}\d{4}\b|\b3[47]\d{2}[ -]?\d{6}[ -]?\d{5}\b"),
     "phone": re.compile(r"\(?\b\d{2,4}\)?[ ./-]\d{3}[ ./-]\d{4}\b|\b00\d{1,3}[ ./-]?\d{2,4}(?:[ ./-]?\d{2,4}){2,3}\b"),
 }
 CUES = {
     "email": ("mail", "email", "e-mail", "contact", "write", "reach"),
+    "ip": ("ip", "address", "host", "server", "ping", "login"),
     "card": ("card", "visa", "credit", "pay", "mastercard", "amex"),
     "phone": ("phone", "tel", "call", "fax", "mobile", "cell", "whatsapp"),
 }
 PRECISION = 0.98
+_EMAIL_END = re.compile(_HOST)  # part of every loose e-mail address, and quicker to look for
 _AT, _PLUS = ord("@"), ord("+")
 
 
@@ -68,13 +72,30 @@ def luhn(digits: str) -> bool:
 def valid(kind: str, span: str) -> bool:
     """Whether a match of the plain pattern is one of its kind."""
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in span.split("."))
+        return all(len(p) <= 3 and int(p or "0") <= 255 for p in (part.lstrip("0") for part in span.split(".")))
     digits = re.sub("[^0-9]", "", span)
     if kind == "card":
         return 16 <= len(digits) <= 19 and luhn(digits)
     return kind == "email" or 8 <= len(digits) <= 15
 
 
+def matches(kind: str, run: str) -> Iterator[tuple[int, int]]:
+    """The kind's matches in one run of its characters, in time proportional to the run.
+
+    An e-mail address is found from its '@': the name reaches back to the characters that cannot be in one.
+    """
+    end = 0
+    for m in _PLAIN[kind].finditer(run):
+        start = m.start()
+        if kind == "email":
+            start = max(end, run.rfind("@", 0, start) + 1)
+            if start == m.start():
+                continue
+        end = m.end()
+        if valid(kind, run[start:end]):
+            yield start, end
+
+
 def plain_spans(data: np.ndarray, bounds: np.ndarray, kind: str) -> list[tuple[int, int]]:
     """Byte spans of the kind's plain form in all texts, leftmost first and without overlap.
 
@@ -92,7 +113,7 @@ def plain_spans(data: np.ndarray, bounds: np.ndarray, kind: str) -> list[tuple[i
         cuts = bounds[np.searchsorted(bounds, begin, "right"):np.searchsorted(bounds, end)].tolist()
         for low, high in zip([begin, *cuts], [*cuts, end], strict=True):  # a run may cross from one text to the next
             run = data[low:high].tobytes().decode()
-            spans += [(low + m.start(), low + m.end()) for m in _PLAIN[kind].finditer(run) if valid(kind, m[0])]
+            spans += [(low + a, low + b) for a, b in matches(kind, run)]
     return spans
 
 
@@ -104,6 +125,7 @@ def features(kind: str, text: str, start: int, end: int) -> list[float]:
     return [len(span), len(digits), span.count(" "), sum(c in ".-/" for c in span), float("(" in span or "[" in span),
             float("@" in span or re.search(r"\bat\b", span) is not None), float(re.search(r"[\[(] ?(at|dot) ?[\])]", span) is not None),
             float(re.search(r"\bdot\b", span) is not None), float(bool(digits) and luhn(digits)),
+            float(max(map(int, re.findall(r"\d{1,9}", span)), default=0) <= 255),
             float(any(w.startswith(cue) for w in words for cue in CUES[kind])),
             float(before[-1:].isalnum() or before[-1:] in ("$", "#", "-", ".")), float(text[end:end + 1] in ("%", "-", "/"))]
 
@@ -121,13 +143,20 @@ def made_up_examples(n: int, seed: int) -> list[tuple[str, str, int, int, int]]:
             at, dot = r.choice([(" (at) ", " (dot) "), (" [at] ", " [dot] "), (" at ", " dot ")])
             span = f"{word()}{at}{word()}{dot}{r.choice(['com', 'org', 'net'])}" if real else f"{word()} at {word()}.{r.choice(['com', 'org', 'net'])}"
             lead = f"{word()} {cue if r.random() < (.6 if real else .2) else word()} "
+        elif kind == "ip":
+            dot = r.choice(["[.]", "(.)", " . ", " dot ", "[dot]"])
+            parts = [str(r.randint(0, 255 if real or r.random() < 0.4 else 999)) for _ in range(4)]
+            span = dot.join(parts)
+            real = real and all(int(p) <= 255 for p in parts)
+            lead = f"{word()} {cue if real else r.choice([word(), 'version', 'section', 'part'])} "
         elif kind == "card":
             digits = number(15)
             digits += next(d for d in "0123456789" if luhn(digits + d) == real)
             span = gap.join(digits[i:i + 4] for i in range(0, 16, 4)).replace(gap, gap * r.choice([1, 2]))
             lead = f"{word()} {cue if r.random() < (.7 if real else .1) else r.choice([word(), 'serial', 'order'])} "
         else:
-            span = r.choice([f"({number(3)}) {number(3)}-{number(4)}", f"{number(3)}{gap}{number(3)}{gap}{number(4)}"])
+            span = r.choice([f"({number(3)}) {number(3)}-{number(4)}", f"{number(3)}{gap}{number(3)}{gap}{number(4)}",
+                             gap.join([f"00{number(2)}", *(number(2) for _ in range(4))]), f"00{number(12)}"])
             lead = f"{cue} " if real else r.choice(["order ", "isbn ", "id ", "part ", f"{word()} ", "$", "#"])
             lead = f"{word()} {lead}"
         rows.append((kind, f"{lead}{span} {word()}", len(lead), len(lead) + len(span), int(real)))
@@ -135,7 +164,7 @@ def made_up_examples(n: int, seed: int) -> list[tuple[str, str, int, int, int]]:
 
 
 @cache
-def span_models(examples: int = 1800, seed: int = 3) -> dict[str, tuple[Trees, float]]:
+def span_models(examples: int = 2400, seed: int = 3) -> dict[str, tuple[Trees, float]]:
     """For each loose kind, trees and the lowest threshold that is precise on unseen examples."""
     rows, models = made_up_examples(examples, seed), {}
     for kind in LOOSE:
@@ -153,6 +182,8 @@ def extra_spans(text: str, taken: dict[str, list[tuple[int, int]]], models: dict
     """Spans beyond the plain ones that the trees accept."""
     plain, added = [s for spans in taken.values() for s in spans], {}
     for kind, pattern in LOOSE.items():
+        if kind == "email" and not _EMAIL_END.search(text):
+            continue
         proposals = [m.span() for m in pattern.finditer(text) if all(m.end() <= a or m.start() >= b for a, b in plain)]
         if not proposals:
             continue
@@ -174,9 +205,8 @@ def find_spans(texts: pa.Array, models: dict[str, tuple[Trees, float]]) -> tuple
             text = int(np.searchsorted(bounds, start, "right")) - 1
             plain[text][kind].append((int(at[start] - at[bounds[text]]), int(at[end] - at[bounds[text]])))
     every = []
-    hints = re.compile(r"\d[ ./_-]{1,3}\d{3}|\d{15}|\d\) \d|\bat\b|[\[(]@|@ ")
     for text, spans in zip(texts.to_pylist(), plain, strict=True):
-        extra = extra_spans(text, spans, models) if text and hints.search(text) else {}
+        extra = extra_spans(text, spans, models) if text else {}
         every.append({kind: sorted(spans[kind] + extra.get(kind, [])) for kind in KINDS})
     return plain, every
 
