@@ -2,11 +2,12 @@
 
 Words and word pairs are hashed into buckets. Two bag-of-n-grams models, one of target documents
 and one of all documents, give each text the logarithm of how much likelier the target model makes
-it, taken as the mean over its n-grams times `strength`. Adding Gumbel noise and keeping the k
+it: the sum over its n-grams. Adding Gumbel noise and keeping the k
 largest sums draws k documents without replacement, in proportion to their importance weights.
 
-The noise is a hash of document and seed, so reruns agree. Texts without words have the lowest
-weight. A document that repeats another's id and text shares its noise, and ties go to lower ids.
+The noise is a hash of document and seed, so reruns agree. Texts without words, null and empty ones,
+have a weight of one, as both models give them the same chance. Exactly k documents are kept:
+repeated rows share their noise, and the first of them are taken. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -15,14 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeout.llm.frames import staged, table
 from closeout.llm.tokens import Words, chunks, mix, words_of
 
 BUCKETS = 10_000
-STRENGTH = 60.0
 MAX_TARGET = 20_000
 
 
@@ -48,7 +48,7 @@ def bucket_shares(docs: DataFrame) -> np.ndarray:
     return counts / counts.sum()
 
 
-def importance(docs: DataFrame, target: DataFrame, strength: float = STRENGTH, seed: int = 5) -> DataFrame:
+def importance(docs: DataFrame, target: DataFrame, seed: int = 5) -> DataFrame:
     """Each document's log importance weight and its noisy sum `draw`."""
     ratio = np.log(bucket_shares(target)) - np.log(bucket_shares(docs))
 
@@ -56,9 +56,7 @@ def importance(docs: DataFrame, target: DataFrame, strength: float = STRENGTH, s
         for batch in batches:
             for part in chunks(batch, "text"):
                 text, bucket = buckets_of(words_of(part["text"], lower=True))
-                n = np.bincount(text, minlength=part.num_rows)
-                mean = np.bincount(text, weights=ratio[bucket], minlength=part.num_rows) / np.maximum(n, 1)
-                weight = strength * np.where(n > 0, mean, ratio.min())
+                weight = np.bincount(text, weights=ratio[bucket], minlength=part.num_rows).astype(float)
                 noise = ((mix(part["key"].to_numpy().view(np.uint64)) >> np.uint64(11)) + 0.5) * 2.0 ** -53
                 yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), pa.array(weight), pa.array(weight - np.log(-np.log(noise)))],
                                                  names=["doc_id", "log_weight", "draw"])
@@ -67,20 +65,35 @@ def importance(docs: DataFrame, target: DataFrame, strength: float = STRENGTH, s
         weigh, "doc_id bigint, log_weight double, draw double")
 
 
-def resample(docs: DataFrame, target: DataFrame, share: float) -> DataFrame:
-    """All documents with `kept`, true for the `share` of them with the largest noisy weights.
+def largest(rows: DataFrame, value: Column, n: int) -> tuple[float, int]:
+    """The n-th largest value, and how many rows lie above it.
 
-    Quantiles enclose the cut; only the documents between them are sorted.
+    Rows are counted in a thousand ranges of values, then in a thousand parts of the range that holds
+    the n-th, until that range has one value. The counts alone reach the driver.
     """
-    drawn = staged(importance(docs, target), "importance")
+    rows, above = rows.select(value.alias("value")), 0
+    low, high = rows.agg(F.min("value"), F.max("value")).first()
+    while low < high:
+        inside = rows.where(F.col("value").between(low, high))
+        ranges = inside.groupBy(F.floor((F.col("value") - low) / (high - low) * 1000).alias("range")).agg(
+            F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        for part in sorted(ranges.collect(), key=lambda r: -r["range"]):
+            low, high = part["low"], part["high"]
+            if above + part["n"] >= n:
+                break
+            above += part["n"]
+    return low, above
+
+
+def resample(docs: DataFrame, target: DataFrame, share: float) -> DataFrame:
+    """All documents with `kept`, true for the `share` of them with the largest noisy weights."""
+    drawn = staged(importance(docs, target).withColumn("row", F.monotonically_increasing_id()), "importance")
     k = round(share * drawn.count())
-    low, high = (drawn.approxQuantile("draw", [max(0.0, 1 - share - 0.002), min(1.0, 1 - share + 0.002)], 0.001) or [0.0, 0.0])
     if k <= 0:
-        return drawn.withColumn("kept", F.lit(False))
-    above = drawn.where(F.col("draw") > high).count()
-    between = drawn.where(F.col("draw").between(low, high)).select("draw").orderBy(F.desc("draw")).limit(max(1, k - above))
-    cut = between.agg(F.min("draw")).first()[0]
-    return drawn.withColumn("kept", F.col("draw") >= (high if cut is None else cut))
+        return drawn.withColumn("kept", F.lit(False)).drop("row")
+    cut, above = largest(drawn, F.col("draw"), k)
+    last, _ = largest(drawn.where(F.col("draw") == cut), -F.col("row"), k - above)
+    return drawn.withColumn("kept", (F.col("draw") > cut) | (F.col("draw") == cut) & (F.col("row") <= -last)).drop("row")
 
 
 def target_like_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,6 @@ LENGTH = 4096
 END_ID = 1
 SEQUENCES_PER_GROUP = 1024
 CACHED_WORDS = 400_000
-MAX_ROUNDS = 4
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -157,9 +156,9 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     """
     if not len(lengths):
         return 0
-    count = np.bincount(lengths, minlength=capacity + 1)
-    weight = np.concatenate([[0], np.cumsum(count * np.arange(capacity + 1))])
-    many = np.concatenate([[0], np.cumsum(count)])
+    of_length = np.bincount(lengths, minlength=capacity + 1)
+    weight = np.concatenate([[0], np.cumsum(of_length * np.arange(capacity + 1))])
+    many = np.concatenate([[0], np.cumsum(of_length)])
     t = np.arange(0, capacity // 2 + 1)
     big = many[-1] - many[capacity - t + 1]
     middle = weight[capacity - t + 1] - weight[t]
@@ -172,7 +171,7 @@ def pack_groups(pieces: DataFrame, groups: int, turn: int, capacity: int) -> Dat
         lengths = group["length"].to_numpy()
         sequence, offset, used = best_fit(lengths, capacity)
         optimal = len(used) == lower_bound(lengths, capacity)
-        first = (turn << 56) + (int(group["group"][0].as_py()) << 24)
+        first = (turn << 48) + (int(group["group"][0].as_py()) << 24)
         return group.drop_columns(["group"]).append_column("sequence_id", pa.array(sequence + first)).append_column(
             "offset", pa.array(offset)).append_column("filled", pa.array(used[sequence].astype(np.int32))).append_column(
             "certified", pa.array(np.full(len(lengths), optimal)))
@@ -186,7 +185,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, per_gr
     columns = [c.split()[0] for c in PIECES.split(", ")]
     left = staged(pieces_of(docs, tokenizer, length), "pack_pieces")
     done, before = None, None
-    for turn in range(MAX_ROUNDS):
+    for turn in count():
         total = left.agg(F.sum("length")).first()[0] or 0
         groups = max(1, round(total / length / per_group))
         packed = staged(pack_groups(left, groups, turn, length), "pack_sequences")
@@ -196,12 +195,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, per_gr
         final = F.col("certified") | (F.col("filled") == length)
         done = packed.where(final) if done is None else done.unionByName(packed.where(final))
         open_ = packed.where(~final)
-        count = open_.agg(F.count_if(F.col("offset") == 0)).first()[0]
-        if groups == 1 or not count:
+        unfilled = open_.agg(F.count_if(F.col("offset") == 0)).first()[0]
+        if groups == 1 or not unfilled:
             return done.unionByName(open_)
-        before = Open(open_, count)
+        before = Open(open_, unfilled)
         left = open_.select(columns)
-    return done.unionByName(before.packed)
 
 
 class Open:

@@ -5,8 +5,9 @@ inflates such a file once, front to back, writes every record as a gzip member o
 keeps each member's offset and length in a sidecar index. Any record can then be read alone.
 
 Among pages of at least 1000 bytes with equal payloads, the one with the largest id is stored as
-a response and the others as revisits that refer to it. Null pages have an empty payload. Pages
-without an id get records without one. Files are written under a temporary name and renamed, so
+a response and the others as revisits that refer to it. Null pages have an empty payload. A page
+without an id gets a record with a random name, and equal ids are all written. No pages give no
+records. Files are written under a temporary name and renamed, so
 a repeated task leaves one complete file.
 """
 
@@ -17,6 +18,7 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -30,20 +32,21 @@ from closeout.session import run_dir
 
 MIN_REVISIT_BYTES = 1000
 BLOCK = 1 << 20
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "archive string, page_id bigint, offset bigint, length bigint"
 RECORDS = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC record; a revisit has no block but names its payload's digest and length."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+    """One WARC record, dated `date`; a revisit has no block but names its payload's digest and length."""
     revisit = refers_to is not None
     block = b"" if revisit else payload
-    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Payload-Digest: sha1:{digest}",
+    name = f"uuid:{uuid.uuid4()}" if page_id is None else f"page:{page_id}"
+    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:{name}>", f"WARC-Date: {date}",
+            "Content-Type: text/html", f"WARC-Payload-Digest: sha1:{digest}",
             f"X-Payload-Length: {len(payload)}", f"Content-Length: {len(block)}"]
-    if page_id is not None:
-        head.append(f"WARC-Record-ID: <urn:page:{page_id}>")
     if revisit:
-        head.append(f"WARC-Refers-To: <urn:page:{refers_to}>")
+        head += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {SAME_PAYLOAD}"]
     if url:
         head.append("WARC-Target-URI: " + " ".join(url.split()))
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -73,7 +76,8 @@ def records_in(stream: BinaryIO) -> Iterator[bytes]:
 
 
 def page_of(uri: str | None) -> int | None:
-    return int(uri.strip("<>").rpartition(":")[2]) if uri else None
+    """The page that a record's name stands for; a page without an id has a random name."""
+    return int(uri.strip("<>").rpartition(":")[2]) if uri and uri.startswith("<urn:page:") else None
 
 
 def finish(store: fs.FileSystem, draft: str, final: str) -> None:
@@ -95,7 +99,9 @@ def with_originals(pages: DataFrame) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
-    """Write each partition's pages as one gzip stream; returns the archives' paths."""
+    """Write each partition's pages as one gzip stream, dated now; returns the archives' names."""
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base, recursive=True)
@@ -104,7 +110,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         with store.open_output_stream(draft, compression=None) as out, gzip.GzipFile(fileobj=out, mode="wb", compresslevel=1, mtime=0) as packed:
             for batch in batches:
                 for page_id, url, html, digest, refers_to in zip(*(batch[c] for c in ("page_id", "url", "html", "digest", "refers_to")), strict=True):
-                    packed.write(record(page_id.as_py(), url.as_py(), html.as_py().encode(), digest.as_py(), refers_to.as_py()))
+                    packed.write(record(page_id.as_py(), url.as_py(), html.as_py().encode(), digest.as_py(), refers_to.as_py(), date))
         finish(store, draft, final)
         yield pa.RecordBatch.from_pydict({"archive": [final.rpartition("/")[2]]})
 
