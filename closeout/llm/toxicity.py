@@ -1,15 +1,20 @@
 """Toxicity by the nearest labelled examples, with exact TF-IDF cosine similarity.
 
-The examples are a bounded random sample of labelled documents (`max_examples`). Words that are
-much more common in one class than in the other are the terms; a word's case and the punctuation
-around it do not count. Examples lie in an inverted index whose postings are grouped into blocks
-of 64 examples, with each term's largest weight in each block. For a document, these maxima
-bound every block's best similarity. Blocks are searched in descending order of the bound until
-none left can reach the k-th neighbour found, so the result equals a full search.
-
-The score is the share of toxic votes, weighted by similarity and drawn towards the share of
-toxic examples. A document without any of the terms, an empty one too, gets just that share.
-`evidence` lists the neighbours' ids, nearest first.
+The examples are a bounded random sample of labelled documents (`max_examples`). Every word of a text
+counts; a word's case and the punctuation around it do not. A word weighs
+(1 + ln count) * idf * (0.5 + information), where the information is how much the examples with the
+word tell about the label, so that neutral words rank neighbours last but still fill a text's length.
+
+Three quarters of the examples lie in an inverted index whose postings are grouped into blocks of
+64 examples, with each term's largest weight in each block. For a document, these maxima bound
+every block's best similarity. The blocks with the highest bounds are searched first, and then all
+others that can still reach the k-th neighbour found, so the result equals a full search.
+
+The neighbours vote with their similarity. The last quarter of the examples calibrates the votes:
+a logistic curve turns them into the chance of label 1. Null and empty texts have no neighbours and
+get the chance that belongs to the examples' share of toxic ones. `evidence` lists the neighbours'
+ids, nearest first. Repeated documents are scored alike, texts of any length are read whole, other
+columns are ignored, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -21,14 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeout.llm.frames import in_split, staged, table
+from closeout.llm.boosting import sigmoid
+from closeout.llm.frames import in_split, table
 from closeout.llm.tokens import Words, chunks, span_hashes, words_of
 
-MAX_EXAMPLES = 20_000
-MAX_TERMS = 4096
-MIN_Z = 6.0
+MAX_EXAMPLES = 8_000
 NEIGHBOURS = 15
 BLOCK = 64
+FIRST_BLOCKS = 4
 PRIOR_WEIGHT = 0.5
 _PUNCTUATION = np.zeros(256, dtype=bool)
 _PUNCTUATION[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
@@ -44,108 +49,142 @@ def terms_of(w: Words) -> np.ndarray:
     return span_hashes(w.data, starts, ends)
 
 
-class BlockMaxIndex:
-    """Labelled examples as unit TF-IDF vectors over chosen terms, searched block by block."""
-
-    def __init__(self, terms: np.ndarray, idf: np.ndarray, ids: np.ndarray, toxic: np.ndarray,
-                 row: np.ndarray, term: np.ndarray, count: np.ndarray) -> None:
-        self.terms, self.idf, self.ids, self.toxic = terms, idf, ids, toxic
-        weight = (1 + np.log(count)) * idf[term]
-        norm = np.sqrt(np.bincount(row, weights=weight**2, minlength=len(ids)))
-        weight /= norm[row]
-        self.blocks = -(-len(ids) // BLOCK)
-        order = np.lexsort((row, term))
-        self.row, self.weight = row[order], weight[order]
-        self.bounds = np.searchsorted(term[order] * self.blocks + self.row // BLOCK, np.arange(len(terms) * self.blocks + 1))
-        self.best = np.zeros((len(terms), self.blocks))
-        np.maximum.at(self.best, (term, row // BLOCK), weight)
-
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k nearest examples' rows and similarities; ties go to the lower row."""
-        query = (1 + np.log(counts)) * self.idf[terms]
-        query /= np.sqrt((query**2).sum())
-        bound = query @ self.best[terms]
-        rows, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(rows) == k and bound[block] < scores[-1] - 1e-12:
-                break
-            inside = np.zeros(BLOCK)
-            for t, q in zip(terms, query, strict=True):
-                span = slice(*self.bounds[t * self.blocks + block:t * self.blocks + block + 2])
-                inside[self.row[span] % BLOCK] += q * self.weight[span]
-            hit = np.flatnonzero(inside)
-            rows, scores = np.append(rows, hit + block * BLOCK), np.append(scores, inside[hit])
-            top = np.lexsort((rows, -scores.round(12)))[:k]
-            rows, scores = rows[top], scores[top]
-        return rows, scores
-
-
-def counted_terms(w: Words, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text numbers, distinct terms and counts; with `keep`, only those sorted terms, as positions in it."""
+def counted_terms(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of all texts: text numbers, terms and counts, text by text."""
     text, term = w.text_of, terms_of(w)
-    if keep is not None:
-        at = np.minimum(np.searchsorted(keep, term), max(0, len(keep) - 1))
-        known = keep[at] == term if len(keep) else np.zeros(len(term), dtype=bool)
-        text, term = text[known], at[known]
     order = np.lexsort((term, text))
     text, term = text[order], term[order]
     new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (term[1:] != term[:-1]))[:len(text)])
     return text[new], term[new], np.diff(np.append(new, len(text)))
 
 
-def fit_index(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> tuple[BlockMaxIndex | None, float]:
-    """The index of at most `max_examples` labelled documents, and their share of toxic ones."""
+def positions(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All positions of several spans, one after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+class BlockMaxIndex:
+    """Labelled examples as unit vectors over all their terms, searched block by block."""
+
+    def __init__(self, toxic: np.ndarray, row: np.ndarray, term: np.ndarray, count: np.ndarray) -> None:
+        self.size, share = len(toxic), toxic.mean()
+        self.terms, term = np.unique(term, return_inverse=True)
+        df, bad = np.bincount(term), np.bincount(term, toxic[row])
+        p = (bad + share) / (df + 1)
+        information = df * (p * np.log(p / share) + (1 - p) * np.log((1 - p) / (1 - share)))
+        self.weights = (np.log((1 + self.size) / (1 + df)) + 1) * (0.5 + information)
+        self.unseen = (np.log(1 + self.size) + 1) * 0.5
+        weight = (1 + np.log(count)) * self.weights[term]
+        weight /= np.sqrt(np.bincount(row, weight**2, self.size))[row]
+        order = np.lexsort((row, term))
+        self.row, self.weight, term = row[order].astype(np.int32), weight[order], term[order]
+        begins = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (self.row[1:] // BLOCK != self.row[:-1] // BLOCK)))
+        self.starts = np.append(begins, len(term))  # one entry for each term and block that holds it
+        self.block = self.row[begins] // BLOCK
+        self.best = np.maximum.reduceat(self.weight, begins)
+        self.entries = np.searchsorted(term[begins], np.arange(len(self.terms) + 1))
+
+    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k nearest examples' rows and similarities; ties go to the lower row."""
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        known = self.terms[at] == terms
+        query = (1 + np.log(counts)) * np.where(known, self.weights[at], self.unseen)
+        query, at = query[known] / np.sqrt((query**2).sum()), at[known]
+        entry = positions(self.entries[at], self.entries[at + 1])
+        share = np.repeat(query, self.entries[at + 1] - self.entries[at])
+        bound = np.bincount(self.block[entry], share * self.best[entry], -(-self.size // BLOCK))
+        first = np.zeros(len(bound), dtype=bool)
+        first[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
+        rows, scores = self.inside(first, entry, share)
+        bar = np.sort(scores)[-k] if len(scores) >= k else 0.0
+        more = self.inside(~first & (bound >= bar - 1e-9) & (bound > 0), entry, share)
+        rows, scores = np.append(rows, more[0]), np.append(scores, more[1])
+        top = np.lexsort((rows, -scores.round(12)))[:k]
+        return rows[top], scores[top]
+
+    def inside(self, blocks: np.ndarray, entry: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The exact similarities of the examples in some blocks, where above 0."""
+        chosen = blocks[self.block[entry]]
+        entry, share = entry[chosen], share[chosen]
+        starts, ends = self.starts[entry], self.starts[entry + 1]
+        posting = positions(starts, ends)
+        scores = np.bincount(self.row[posting], np.repeat(share, ends - starts) * self.weight[posting], self.size)
+        rows = np.flatnonzero(scores)
+        return rows, scores[rows]
+
+
+def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the logistic curve from votes to labels, lightly drawn towards the votes themselves."""
+    curve, inputs = np.array([4.0, -2.0]), np.stack([x, np.ones(len(x))], axis=1)
+    start = curve.copy()
+    for _ in range(30):
+        chance = sigmoid(inputs @ curve)
+        slope = inputs.T @ (chance - y) + 0.01 * (curve - start)
+        curve = curve - np.linalg.solve((inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.01 * np.eye(2), slope)
+    return float(curve[0]), float(curve[1])
+
+
+class ToxicityModel:
+    """The index, its examples' ids and labels, and the curve that calibrates their votes."""
+
+    def __init__(self, examples: pa.Table) -> None:
+        ids, toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy().astype(float)
+        self.share, self.curve, self.index = float((toxic.sum() + 0.5) / (len(toxic) + 1)), (4.0, -2.0), None
+        sizes = np.array([len(t) for t in examples["terms"]], dtype=np.int64)
+        indexed = (np.arange(len(ids)) % 4 != 3) & (sizes > 0)
+        if not 0 < toxic[indexed].sum() < indexed.sum():
+            return
+        term = examples["terms"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        count = examples["counts"].combine_chunks().flatten().to_numpy()
+        row, inside = np.cumsum(indexed) - 1, np.repeat(indexed, sizes)
+        self.ids, self.toxic = ids[indexed], toxic[indexed]
+        self.index = BlockMaxIndex(self.toxic, np.repeat(row, sizes)[inside], term[inside], count[inside])
+        ends = np.cumsum(sizes)
+        others = np.flatnonzero(~indexed)
+        votes = [self.vote(term[ends[i] - sizes[i]:ends[i]], count[ends[i] - sizes[i]:ends[i]])[0] for i in others]
+        if 0 < toxic[others].sum() < len(others):
+            self.curve = fit_curve(np.array(votes), toxic[others])
+
+    def vote(self, terms: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[float, list[int]]:
+        """The toxic share of the neighbours' votes, drawn towards that of all examples, and the neighbours' ids."""
+        if self.index is None or not len(terms):
+            return self.share, []
+        rows, near = self.index.nearest(terms, counts, k)
+        return ((near * self.toxic[rows]).sum() + PRIOR_WEIGHT * self.share) / (near.sum() + PRIOR_WEIGHT), self.ids[rows].tolist()
+
+
+def fit_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+    """A model of at most `max_examples` labelled documents, which fit in the driver's memory."""
     chosen = labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
-    examples = staged(docs.select("doc_id", "text").join(chosen, "doc_id"), "toxic_examples")
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
-                text, term, count = counted_terms(words_of(part["text"], lower=True))
-                yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(text)), part["toxic"].cast(pa.int64()).take(pa.array(text)),
-                                                  pa.array(term.view(np.int64)), pa.array(count)], names=["doc_id", "toxic", "term", "n"])
-
-    terms = staged(examples.mapInArrow(spread, "doc_id bigint, toxic bigint, term bigint, n bigint"), "toxic_terms")
-    total, bad = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not 0 < bad < total:
-        return None, (bad + 0.5) / (total + 1)
-    share = bad / total
-    df, toxic = F.count("*"), F.sum("toxic")
-    z = F.abs(toxic - df * share) / F.sqrt(df * share * (1 - share))
-    vocabulary = (terms.groupBy("term").agg(df.alias("df"), z.alias("z")).where((F.col("z") >= MIN_Z) & (F.col("df") >= 5))
-                  .orderBy(F.desc("z"), "term").limit(max(1, MAX_TERMS)).toPandas())
-    keys = vocabulary["term"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    keys, idf = keys[order], np.log(1 + total / vocabulary["df"].to_numpy(dtype=float))[order]
-    postings = terms.join(F.broadcast(docs.sparkSession.createDataFrame(vocabulary[["term"]], "term bigint")), "term").toPandas()
-    if postings.empty:
-        return None, share
-    postings = postings.sort_values(["toxic", "term", "doc_id"])
-    ids, row = np.unique(postings["doc_id"].to_numpy(), return_inverse=True)
-    label = np.zeros(len(ids))
-    label[row] = postings["toxic"]
-    term = np.searchsorted(keys, postings["term"].to_numpy(dtype=np.int64).view(np.uint64))
-    return BlockMaxIndex(keys, idf, ids, label, row, term, postings["n"].to_numpy(dtype=float)), share
-
-
-def score_toxicity(docs: DataFrame, index: BlockMaxIndex | None, share: float, k: int = NEIGHBOURS) -> DataFrame:
+                text, term, n = counted_terms(words_of(part["text"], lower=True))
+                ends = pa.array(np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), part["toxic"].cast(pa.int64()), pa.ListArray.from_arrays(ends, term.view(np.int64)),
+                                                  pa.ListArray.from_arrays(ends, n)], names=["doc_id", "toxic", "terms", "counts"])
+
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(
+        count, "doc_id bigint, toxic bigint, terms array<bigint>, counts array<bigint>")
+    return ToxicityModel(examples.toArrow().sort_by([("toxic", "ascending"), ("doc_id", "ascending")]))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, k: int = NEIGHBOURS) -> DataFrame:
     """Each document's id, toxicity score and neighbours."""
-    sent = docs.sparkSession.sparkContext.broadcast(index)
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = sent.value
         for batch in batches:
             for part in chunks(batch, "text"):
-                scores, evidence = np.full(part.num_rows, share), [[] for _ in range(part.num_rows)]
-                if known is not None:
-                    text, term, count = counted_terms(words_of(part["text"], lower=True), known.terms)
-                    cuts = np.flatnonzero(np.diff(text)) + 1
-                    for at, terms, counts in zip(np.split(text, cuts), np.split(term, cuts), np.split(count, cuts), strict=True):
-                        if len(at):
-                            rows, near = known.nearest(terms, counts, k)
-                            scores[at[0]] = ((near * known.toxic[rows]).sum() + PRIOR_WEIGHT * share) / (near.sum() + PRIOR_WEIGHT)
-                            evidence[at[0]] = known.ids[rows].tolist()
-                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))],
+                text, term, count = counted_terms(words_of(part["text"], lower=True))
+                cuts = np.searchsorted(text, np.arange(part.num_rows + 1))
+                votes = [known.vote(term[a:b], count[a:b], k) for a, b in zip(cuts, cuts[1:], strict=False)]
+                slope, offset = known.curve
+                scores = sigmoid(slope * np.array([v for v, _ in votes]) + offset)
+                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), pa.array(scores), pa.array([e for _, e in votes], pa.list_(pa.int64()))],
                                                  names=["doc_id", "score", "evidence"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, score double, evidence array<bigint>")
@@ -154,6 +193,6 @@ def score_toxicity(docs: DataFrame, index: BlockMaxIndex | None, share: float, k
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity score, learned from the labels of four fifths of the ids."""
     docs, held_out = table(spark, root, "documents"), in_split("doc_id", 5, 0)
-    index, share = fit_index(docs, table(spark, root, "labels").where(~held_out))
-    return score_toxicity(docs, index, share).select("doc_id", held_out.alias("held_out"), "score",
-                                                     (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+    model = fit_model(docs, table(spark, root, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                              (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")

@@ -31,7 +31,7 @@ def packed(docs):
 
 def toxic(docs):
     labels = docs.where("doc_id is not null").select("doc_id", (F.col("doc_id") == 8).cast("int").alias("toxic")).distinct()
-    return toxicity.score_toxicity(docs, *toxicity.fit_index(docs, labels))
+    return toxicity.score_toxicity(docs, toxicity.fit_model(docs, labels))
 
 
 def archived(docs, folder):
