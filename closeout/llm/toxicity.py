@@ -30,7 +30,7 @@ from closeout.llm.boosting import sigmoid
 from closeout.llm.frames import in_split, table
 from closeout.llm.tokens import Words, chunks, span_hashes, words_of
 
-MAX_EXAMPLES = 8_000
+MAX_EXAMPLES = 4_000
 NEIGHBOURS = 15
 BLOCK = 64
 FIRST_BLOCKS = 4
@@ -125,10 +125,26 @@ def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(curve[0]), float(curve[1])
 
 
+def side_by_side(examples: pa.Table) -> pa.Table:
+    """The examples with those of one language together, told by each one's most common term, and copies next to each other.
+
+    Blocks of like examples have low bounds for all other texts.
+    """
+    examples = examples.sort_by("doc_id")
+    sizes = np.array([len(t) for t in examples["terms"]], dtype=np.int64)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    _, term, df = np.unique(examples["terms"].combine_chunks().flatten().to_numpy(), return_inverse=True, return_counts=True)
+    common, rare = np.zeros(len(sizes), dtype=np.int64), np.zeros(len(sizes), dtype=np.int64)
+    for kind, order in ((common, np.lexsort((term, df[term], row))), (rare, np.lexsort((term, -df[term] * (df[term] > 1), row)))):
+        kind[row[order]] = term[order]
+    return examples.take(np.lexsort((rare, common)))
+
+
 class ToxicityModel:
     """The index, its examples' ids and labels, and the curve that calibrates their votes."""
 
     def __init__(self, examples: pa.Table) -> None:
+        examples = side_by_side(examples)
         ids, toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy().astype(float)
         self.share, self.curve, self.index = float((toxic.sum() + 0.5) / (len(toxic) + 1)), (4.0, -2.0), None
         sizes = np.array([len(t) for t in examples["terms"]], dtype=np.int64)
@@ -168,7 +184,7 @@ def fit_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPL
 
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(
         count, "doc_id bigint, toxic bigint, terms array<bigint>, counts array<bigint>")
-    return ToxicityModel(examples.toArrow().sort_by([("toxic", "ascending"), ("doc_id", "ascending")]))
+    return ToxicityModel(examples.toArrow())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, k: int = NEIGHBOURS) -> DataFrame:
