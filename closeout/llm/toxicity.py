@@ -8,7 +8,8 @@ word tell about the label, so that neutral words rank neighbours last but still
 Three quarters of the examples lie in an inverted index whose postings are grouped into blocks of
 64 examples, with each term's largest weight in each block. For a document, these maxima bound
 every block's best similarity. The blocks with the highest bounds are searched first, and then all
-others that can still reach the k-th neighbour found, so the result equals a full search.
+others that can still reach the k-th neighbour found, so the result equals a full search. Rare terms
+have few postings, which are read whole and enter the bounds with their exact values.
 
 The neighbours vote with their similarity. The last quarter of the examples calibrates the votes:
 a logistic curve turns them into the chance of label 1. Null and empty texts have no neighbours and
@@ -34,6 +35,8 @@ MAX_EXAMPLES = 4_000
 NEIGHBOURS = 15
 BLOCK = 64
 FIRST_BLOCKS = 4
+COMMON = 32  # a term is common if one example in so many has it
+TEXTS = 256
 PRIOR_WEIGHT = 0.5
 _PUNCTUATION = np.zeros(256, dtype=bool)
 _PUNCTUATION[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
@@ -77,41 +80,53 @@ class BlockMaxIndex:
         self.unseen = (np.log(1 + self.size) + 1) * 0.5
         weight = (1 + np.log(count)) * self.weights[term]
         weight /= np.sqrt(np.bincount(row, weight**2, self.size))[row]
+        self.blocks = -(-self.size // BLOCK)
+        common = df * COMMON >= self.size
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        self.dense = np.zeros((common.sum(), self.blocks * BLOCK))
+        often = common[term]
+        self.dense[self.column[term[often]], row[often]] = weight[often]
+        self.best = self.dense.reshape(-1, self.blocks, BLOCK).max(axis=2)
+        row, term, weight = row[~often], term[~often], weight[~often]
         order = np.lexsort((row, term))
-        self.row, self.weight, term = row[order].astype(np.int32), weight[order], term[order]
-        begins = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (self.row[1:] // BLOCK != self.row[:-1] // BLOCK)))
-        self.starts = np.append(begins, len(term))  # one entry for each term and block that holds it
-        self.block = self.row[begins] // BLOCK
-        self.best = np.maximum.reduceat(self.weight, begins)
-        self.entries = np.searchsorted(term[begins], np.arange(len(self.terms) + 1))
-
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k nearest examples' rows and similarities; ties go to the lower row."""
+        self.row, self.weight = row[order], weight[order]
+        self.bounds = np.searchsorted(term[order], np.arange(len(self.terms) + 1))
+
+    def nearest(self, n: int, text: np.ndarray, terms: np.ndarray, counts: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each of n texts the k nearest examples' rows and similarities above 0; ties go to the lower row."""
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = self.terms[at] == terms
         query = (1 + np.log(counts)) * np.where(known, self.weights[at], self.unseen)
-        query, at = query[known] / np.sqrt((query**2).sum()), at[known]
-        entry = positions(self.entries[at], self.entries[at + 1])
-        share = np.repeat(query, self.entries[at + 1] - self.entries[at])
-        bound = np.bincount(self.block[entry], share * self.best[entry], -(-self.size // BLOCK))
-        first = np.zeros(len(bound), dtype=bool)
-        first[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
-        rows, scores = self.inside(first, entry, share)
-        bar = np.sort(scores)[-k] if len(scores) >= k else 0.0
-        more = self.inside(~first & (bound >= bar - 1e-9) & (bound > 0), entry, share)
-        rows, scores = np.append(rows, more[0]), np.append(scores, more[1])
-        top = np.lexsort((rows, -scores.round(12)))[:k]
-        return rows[top], scores[top]
-
-    def inside(self, blocks: np.ndarray, entry: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The exact similarities of the examples in some blocks, where above 0."""
-        chosen = blocks[self.block[entry]]
-        entry, share = entry[chosen], share[chosen]
-        starts, ends = self.starts[entry], self.starts[entry + 1]
-        posting = positions(starts, ends)
-        scores = np.bincount(self.row[posting], np.repeat(share, ends - starts) * self.weight[posting], self.size)
-        rows = np.flatnonzero(scores)
-        return rows, scores[rows]
+        query /= np.sqrt(np.bincount(text, query**2, n))[text]
+        text, at, query = text[known], at[known], query[known]
+        often = self.column[at] >= 0
+        shares = np.zeros((n, len(self.dense)))
+        shares[text[often], self.column[at[often]]] = query[often]
+
+        starts, ends = self.bounds[at[~often]], self.bounds[at[~often] + 1]
+        posting, width = positions(starts, ends), self.blocks * BLOCK
+        scores = np.bincount(np.repeat(text[~often] * width, ends - starts) + self.row[posting],
+                             np.repeat(query[~often], ends - starts) * self.weight[posting], n * width).astype(float).reshape(n, width)
+        bound = scores.reshape(n, self.blocks, BLOCK).max(axis=2) + shares @ self.best
+        searched = bound >= np.sort(bound, axis=1)[:, -min(FIRST_BLOCKS, self.blocks)][:, None]
+        found = self.completed(scores, shares, searched)
+        bar = np.sort(found, axis=1)[:, -k:][:, 0] if width >= k else np.zeros(n)
+        found += self.completed(scores, shares, ~searched & (bound >= bar[:, None] - 1e-9))
+        bar = np.partition(found, -k, axis=1)[:, -k] if width >= k else np.zeros(n)
+        nearest = []
+        for near, least in zip(found, bar, strict=True):
+            rows = np.flatnonzero((near >= least - 1e-12) & (near > 0))
+            rows = rows[np.argsort(-near[rows].round(12), kind="stable")[:k]]
+            nearest.append((rows, near[rows]))
+        return nearest
+
+    def completed(self, scores: np.ndarray, shares: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The exact similarities in the chosen blocks of each text, and 0 elsewhere."""
+        found = np.zeros_like(scores)
+        for block in np.flatnonzero(chosen.any(axis=0)):
+            texts, inside = np.flatnonzero(chosen[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+            found[texts, inside] = scores[texts, inside] + shares[texts] @ self.dense[:, inside]
+        return found
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -156,18 +171,22 @@ class ToxicityModel:
         row, inside = np.cumsum(indexed) - 1, np.repeat(indexed, sizes)
         self.ids, self.toxic = ids[indexed], toxic[indexed]
         self.index = BlockMaxIndex(self.toxic, np.repeat(row, sizes)[inside], term[inside], count[inside])
-        ends = np.cumsum(sizes)
         others = np.flatnonzero(~indexed)
-        votes = [self.vote(term[ends[i] - sizes[i]:ends[i]], count[ends[i] - sizes[i]:ends[i]])[0] for i in others]
+        number, apart = np.cumsum(~indexed) - 1, ~inside
+        votes = [vote for vote, _ in self.votes(len(others), np.repeat(number, sizes)[apart], term[apart], count[apart])]
         if 0 < toxic[others].sum() < len(others):
             self.curve = fit_curve(np.array(votes), toxic[others])
 
-    def vote(self, terms: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[float, list[int]]:
-        """The toxic share of the neighbours' votes, drawn towards that of all examples, and the neighbours' ids."""
-        if self.index is None or not len(terms):
-            return self.share, []
-        rows, near = self.index.nearest(terms, counts, k)
-        return ((near * self.toxic[rows]).sum() + PRIOR_WEIGHT * self.share) / (near.sum() + PRIOR_WEIGHT), self.ids[rows].tolist()
+    def votes(self, n: int, text: np.ndarray, terms: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> list[tuple[float, list[int]]]:
+        """For each of n texts the toxic share of the neighbours' votes, drawn towards that of all examples, and their ids."""
+        if self.index is None:
+            return [(self.share, [])] * n
+        votes = []
+        for first in range(0, n, TEXTS):
+            a, b = np.searchsorted(text, [first, first + TEXTS])
+            for rows, near in self.index.nearest(min(TEXTS, n - first), text[a:b] - first, terms[a:b], counts[a:b], k):
+                votes.append((float(((near * self.toxic[rows]).sum() + PRIOR_WEIGHT * self.share) / (near.sum() + PRIOR_WEIGHT)), self.ids[rows].tolist()))
+        return votes
 
 
 def fit_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
@@ -195,9 +214,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, k: int = NEIGHBOURS) -
         known = sent.value
         for batch in batches:
             for part in chunks(batch, "text"):
-                text, term, count = counted_terms(words_of(part["text"], lower=True))
-                cuts = np.searchsorted(text, np.arange(part.num_rows + 1))
-                votes = [known.vote(term[a:b], count[a:b], k) for a, b in zip(cuts, cuts[1:], strict=False)]
+                votes = known.votes(part.num_rows, *counted_terms(words_of(part["text"], lower=True)), k)
                 slope, offset = known.curve
                 scores = sigmoid(slope * np.array([v for v, _ in votes]) + offset)
                 yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), pa.array(scores), pa.array([e for _, e in votes], pa.list_(pa.int64()))],

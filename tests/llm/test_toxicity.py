@@ -22,11 +22,14 @@ def test_nearest_equal_a_full_cosine_search():
     weights[(index.terms // 5).astype(int)] = index.weights
     vectors = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * weights
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    for i in range(0, n, 7):
-        terms = np.append(np.flatnonzero(counts[i]) * 5, 9_999).astype(np.uint64)  # the last one is in no example
+    asked = list(range(0, n, 7))
+    # every text also has a term that no example has
+    terms = [np.append(np.flatnonzero(counts[i]) * 5, 9_999).astype(np.uint64) for i in asked]
+    held = [np.append(counts[i][counts[i] > 0], 1) for i in asked]
+    nearest = index.nearest(len(asked), np.repeat(np.arange(len(asked)), list(map(len, terms))), np.concatenate(terms), np.concatenate(held), 15)
+    for i, (rows, near) in zip(asked, nearest, strict=True):
         length = np.hypot(np.linalg.norm(vectors[i]), index.unseen)
         full = unit @ (vectors[i] / length)
-        rows, near = index.nearest(terms, np.append(counts[i][counts[i] > 0], 1), 15)
         assert rows.tolist() == np.lexsort((np.arange(n), -full.round(12)))[:15].tolist()
         assert np.allclose(near, full[rows])
 
