@@ -4,7 +4,8 @@ Each rule rejects documents by one measure of the whole text. Rules differ in co
 symbols is one pass over bytes, finding repeated passages sorts every five-word window. A
 sample of the documents shows what each rule costs and how much it rejects; the cascade then
 runs the rules with the most rejections per second first, and each later rule sees only the
-documents that are left. The order changes the time, never the set of documents kept.
+documents that are left. The order changes the time and which rule is named for a document that
+several reject, never the set of documents kept.
 
 Null and empty texts have no words and are rejected as too short. An input column named
 like an output column is replaced. An empty table gives an empty result.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +39,32 @@ _LOWER = np.zeros(256, dtype=bool)
 _LOWER[97:123] = True
 
 
+def once(measure: Callable[[Words], np.ndarray]) -> Callable[[Words], np.ndarray]:
+    """The measure, taken once of a batch of texts and carried over to those that are left."""
+    @wraps(measure)
+    def taken(w: Words) -> np.ndarray:
+        if measure.__name__ not in w.known:
+            w.known[measure.__name__] = measure(w)
+        return w.known[measure.__name__]
+
+    return taken
+
+
+@once
 def word_chars(w: Words) -> np.ndarray:
     """Characters inside words."""
     at = code_points(w.data)
     return w.word_sums(at[w.ends] - at[w.starts])
 
 
+@once
 def symbols(w: Words) -> np.ndarray:
     """Characters among # * $ % & | < >."""
     return w.byte_sums(_SYMBOL[w.data])
 
 
-def lines(w: Words) -> tuple[np.ndarray, np.ndarray]:
+@once
+def lines(w: Words) -> np.ndarray:
     """Lines that hold a word, and how many of them equal an earlier line of their text."""
     breaks = np.flatnonzero(w.data == 10)
     low, high = np.searchsorted(breaks, w.lo), np.searchsorted(breaks, w.hi)
@@ -63,12 +79,13 @@ def lines(w: Words) -> tuple[np.ndarray, np.ndarray]:
     total = np.bincount(text, minlength=len(n))
     keys = mix(span_hashes(w.data, begin, end) + mix(text))
     _, one = np.unique(keys, return_index=True)
-    return total, total - np.bincount(text[one], minlength=len(n))
+    return np.stack([total, total - np.bincount(text[one], minlength=len(n))])
 
 
-def repeated_words(w: Words, size: int = WINDOW) -> np.ndarray:
-    """Words inside a window of `size` words that the text holds at least twice."""
-    at, keys = w.windows(size)
+@once
+def repeated_words(w: Words) -> np.ndarray:
+    """Words inside a window of five words that the text holds at least twice."""
+    at, keys = w.windows(WINDOW)
     keys = mix(keys + mix(w.text_of[at]))
     order = np.argsort(keys)
     ranked = keys[order]
@@ -77,7 +94,7 @@ def repeated_words(w: Words, size: int = WINDOW) -> np.ndarray:
     twice = at[order[same[1:] | same[:-1]]]
     steps = np.zeros(len(w.hashes) + 1, dtype=np.int32)
     steps[twice] += 1
-    np.subtract.at(steps, twice + size, 1)
+    np.subtract.at(steps, twice + WINDOW, 1)
     return w.word_sums(np.cumsum(steps[:-1]) > 0)
 
 
@@ -190,11 +207,11 @@ def judge_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, measures:
         for batch in batches:
             for part in chunks(batch, "text"):
                 words = words_of(part["text"])
-                verdict = first_rejection(words, ordered)
                 columns = {f.name: part[f.name] for f in carried}
-                if measures:
+                if measures:  # taken of all texts, so that the rules find them done
                     counts = (words.counts, word_chars(words), symbols(words), lines(words)[1], repeated_words(words))
                     columns |= {c: pa.array(v, pa.int64()) for c, v in zip(MEASURES, counts, strict=True)}
+                verdict = first_rejection(words, ordered)
                 columns["kept"] = pa.array(verdict < 0)
                 columns["rejected_by"] = pa.array(names[verdict], pa.string())
                 yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
@@ -211,5 +228,4 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's word, symbol and repetition counts, with the cascade's verdict."""
     judged = judge_documents(table(spark, root, "documents").select("doc_id", "text"), measures=True)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return judged.select("doc_id", *MEASURES, failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"),
-                         "rejected_by")
+    return judged.select("doc_id", *MEASURES, failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))

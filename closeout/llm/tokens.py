@@ -9,7 +9,7 @@ hash with a probability of about 2^-55.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +62,8 @@ class Words:
     """The words of several texts.
 
     Text i has the bytes lo[i]:hi[i] of `data` and the words first[i]:first[i + 1];
-    `starts` and `ends` are the words' byte positions in `data`.
+    `starts` and `ends` are the words' byte positions in `data`. `known` holds measures of the texts
+    that were already taken, with one value for each text in the last dimension.
     """
 
     data: np.ndarray
@@ -72,6 +73,7 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
+    known: dict[str, np.ndarray] = field(default_factory=dict)
 
     @property
     def counts(self) -> np.ndarray:
@@ -83,11 +85,13 @@ class Words:
         return np.repeat(np.arange(len(self.lo)), self.counts)
 
     def take(self, chosen: np.ndarray) -> Words:
-        """The texts where `chosen` is true, renumbered from 0."""
-        words = np.repeat(chosen, self.counts)
-        first = np.concatenate([[0], np.cumsum(self.counts[chosen])])
-        return Words(self.data, self.lo[chosen], self.hi[chosen], self.starts[words], self.ends[words],
-                     first, self.hashes[words])
+        """The texts where `chosen` is true, renumbered from 0 and without the bytes of the others."""
+        words, lo, hi = np.repeat(chosen, self.counts), self.lo[chosen], self.hi[chosen]
+        data = np.concatenate([self.data[:0], *(self.data[a:b] for a, b in zip(lo.tolist(), hi.tolist(), strict=True))])
+        first, bounds = (np.concatenate([[0], np.cumsum(n)]) for n in (self.counts[chosen], hi - lo))
+        moved = np.repeat(lo - bounds[:-1], self.counts[chosen])
+        return Words(data, bounds[:-1], bounds[1:], self.starts[words] - moved, self.ends[words] - moved, first,
+                     self.hashes[words], {name: values[..., chosen] for name, values in self.known.items()})
 
     def byte_sums(self, marked: np.ndarray) -> np.ndarray:
         """Per text, how many of its bytes are marked."""
