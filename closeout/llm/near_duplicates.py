@@ -10,8 +10,9 @@ at a position with a probability equal to the similarity.
 Texts that share five positions of a band meet in a bucket, and a pair at 0.8 misses all 24
 bands once in 10,000 times. A bucket first compares its members with one centre, not with each
 other. Comparisons count shared shingles of whole texts, and links join documents into classes.
-Where a bucket still holds several classes, every text outside its largest class is then compared
-with all texts of other classes there, so no similar pair that shares a bucket is left apart.
+The texts of buckets that still hold several classes are then joined on their rarest shingles, of
+which every similar pair shares one, and the pairs found there are compared too. So no similar pair
+that shares a bucket is left apart, and a bucket of unlike texts is not compared pair by pair.
 
 A text of one to four words has one shingle. Texts without words, null ones too, are copies of
 each other. Repeated ids and rows are handled like other copies. An empty table gives an empty result.
@@ -35,7 +36,7 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
 POSITIONS = BANDS * ROWS
-TILE = 128
+SLOTS = 1 << 18
 _STEP = np.uint64(0xD1342543DE82EF95)
 MARGIN = 0.15
 SIGNED = "doc_id bigint, text_key bigint, node bigint, shingles bigint, bands array<bigint>, sketch array<bigint>"
@@ -153,75 +154,68 @@ def first_pairs(members: DataFrame) -> DataFrame:
     return members.select("bucket", F.struct("node", "shingles").alias("member")).join(centres, "bucket")
 
 
-def tiles(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Bucket members dealt to tiles in which all pairs of different classes meet.
+def crowded(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The nodes, with their class so far, of buckets in which more than two texts form several classes."""
+    rooted = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    mixed = rooted.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("n > 2 and low <> high")
+    return rooted.join(mixed.select("bucket"), "bucket").select("node", "root").distinct()
+
+
+def occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text numbers and keys of all shingles, a repeated one with a key for each time."""
+    text, key, count = multisets(words_of(texts))
+    time = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(text, count), mix(np.repeat(key, count) + time.astype(np.uint64) * _STEP)
+
+
+def shingle_slots(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all texts fall into each of `SLOTS` slots, which tells rare ones from common ones."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, dtype=np.int64)
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                total += np.bincount((occurrences(part["text"])[1] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["slot", "n"])
+
+    rows = texts.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(SLOTS, dtype=np.int64)
+    counts[rows["slot"].to_numpy(dtype=np.int64)] = rows["n"]
+    return counts
+
+
+def sharing_rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs `a`, `b` of nodes of different classes that can be similar, told by their rarest shingles.
 
-    The texts outside a bucket's largest class (`rest`) meet all texts of the bucket. Both sides
-    are cut into slices of about `TILE` texts, and a tile is one slice of each, so its size does
-    not grow with the bucket. Buckets with a single class are left out.
+    Put all shingles in one order, rare ones first. Two texts with n and m >= n shingles that share
+    the part `similarity` have s / (1 + s) * (n + m) in common, so the first one they share is among
+    the first n - 2s / (1 + s) * n + 1 of the shorter text and the first m - s * m + 1 of the longer.
+    Any order finds every pair; rare shingles first keeps the number of others low.
     """
-    rooted = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-    classes = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-    largest = F.max(F.struct("n", "root"))
-    mixed = (classes.groupBy("bucket").agg(largest["root"].alias("largest"), F.sum("n").alias("n"), (F.sum("n") - largest["n"]).alias("others"))
-             .where("others > 0 and n > 2"))
-    met = rooted.join(mixed, "bucket").withColumns({"rows": F.ceil(F.col("n") / TILE), "columns": F.ceil(F.col("others") / TILE)})
-
-    def own(slices: str) -> Column:
-        return F.pmod(F.xxhash64("node", F.lit(slices)), F.col(slices))
-
-    def each(slices: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(slices) - 1))
-
-    every = met.select("bucket", own("rows").alias("row"), each("columns").alias("column"), "node", "root", F.lit(False).alias("rest"))
-    rest = met.where("root <> largest").select("bucket", each("rows").alias("row"), own("columns").alias("column"), "node", "root", F.lit(True).alias("rest"))
-    return every.union(rest)
-
-
-def occurrences(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text numbers and keys of all shingles, a repeated one with a key for each time, and each text's number of them."""
-    rows, keys, done = [], [], 0
-    for batch in pa.table({"text": texts}).to_batches():
-        for part in chunks(batch, "text"):
-            text, key, count = multisets(words_of(part["text"]))
-            time = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            rows.append(np.repeat(text, count) + done)
-            keys.append(mix(np.repeat(key, count) + time.astype(np.uint64) * _STEP))
-            done += part.num_rows
-    row = np.concatenate(rows)
-    return row, np.concatenate(keys), np.bincount(row, minlength=done)
-
-
-def similarities(a: pa.ChunkedArray, b: pa.ChunkedArray, width: int = 4096) -> np.ndarray:
-    """Weighted Jaccard similarity of each text of `a` with each text of `b`."""
-    (row_a, key_a, size_a), (row_b, key_b, size_b) = occurrences(a), occurrences(b)
-    both = np.intersect1d(key_a, key_b)
-    common = np.zeros((len(a), len(b)))
-    for low in range(0, len(both), width):
-        part, sides = both[low:low + width], []
-        for row, key, n in ((row_a, key_a, len(a)), (row_b, key_b, len(b))):
-            at = np.minimum(np.searchsorted(part, key), len(part) - 1)
-            found = part[at] == key
-            side = np.zeros((n, len(part)), dtype=np.float32)
-            side[row[found], at[found]] = 1
-            sides.append(side)
-        common += sides[0] @ sides[1].T
-    return common / np.maximum(size_a[:, None] + size_b - common, 1)
-
-
-def tile_links(met: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """One link `a`, `b` for each two classes of a tile that have similar texts there."""
-    def compare(tile: pa.Table) -> pa.Table:
-        rest = tile["rest"].to_numpy()
-        a, b = tile.filter(pa.array(~rest)), tile.filter(pa.array(rest))
-        if not len(a) or not len(b):
-            return tile.select(["node", "root"]).slice(0, 0).rename_columns(["a", "b"])
-        root_a, root_b = a["root"].to_numpy(), b["root"].to_numpy()
-        i, j = np.nonzero((similarities(a["text"], b["text"]) >= similarity) & (root_a[:, None] != root_b))
-        first = np.unique(np.stack([root_a[i], root_b[j]]), axis=1, return_index=True)[1]
-        return pa.table({"a": a["node"].to_numpy()[i[first]], "b": b["node"].to_numpy()[j[first]]})
-
-    return met.join(texts, "node").groupBy("bucket", "row", "column").applyInArrow(compare, "a bigint, b bigint")
+    counts = texts.sparkSession.sparkContext.broadcast(shingle_slots(texts))
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                text, key = occurrences(part["text"])
+                order = np.lexsort((key, counts.value[(key % np.uint64(SLOTS)).astype(np.int64)], text))
+                size = np.bincount(text, minlength=part.num_rows)
+                place = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
+                short, long = (size - np.ceil(part_ * size - 1e-9).astype(np.int64) + 1 for part_ in (2 * similarity / (1 + similarity), similarity))
+                first = np.flatnonzero(place < long[text])
+                row = text[first]
+                yield pa.RecordBatch.from_arrays([part["node"].take(pa.array(row)), part["root"].take(pa.array(row)), pa.array(size[row]),
+                                                  pa.array(key[order][first].view(np.int64)), pa.array(place[first] < short[row])],
+                                                 names=["node", "root", "size", "key", "short"])
+
+    rare = staged(texts.select("node", "root", "text").mapInArrow(prefixes, "node bigint, root bigint, size bigint, key bigint, short boolean"), "near_rare")
+    shared = staged(rare.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("short").alias("short"))
+                    .where("low <> high and short").select("key"), "near_shared")
+    rare = staged(rare.join(shared, "key"), "near_rare")
+    a, b = rare.where("short").alias("a"), rare.alias("b")
+    met = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.size") <= F.col("b.size")) & (
+        F.col("a.size") >= similarity * F.col("b.size"))
+    return a.join(b, met).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
 def alike(a: str, b: str, similarity: float) -> Column:
@@ -242,6 +236,13 @@ def sized_pairs(met: DataFrame, similarity: float) -> DataFrame:
             .select(F.least("member.node", "centre.node").alias("a"), F.greatest("member.node", "centre.node").alias("b")).distinct())
 
 
+def with_sketches(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs with both ends' sketches."""
+    for end in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
+    return pairs
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Every document with `class_id`, the smallest doc_id among its near duplicates.
 
@@ -255,12 +256,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     members = staged(exploded.join(shared, "bucket"), "near_members")
     texts = staged(texts_of(docs, nodes.join(members.select("node").distinct(), "node", "left_semi")), "near_texts")
 
-    pairs = sized_pairs(first_pairs(members), similarity)
-    for end in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
+    pairs = with_sketches(sized_pairs(first_pairs(members), similarity), nodes)
     alike_pairs = staged(pairs.where(alike("sketch_a", "sketch_b", similarity)).select("a", "b"), "near_pairs")
     labels = components(staged(verified(alike_pairs, texts, similarity), "near_links"))
-    labels = components(staged(tile_links(tiles(members, labels), texts, similarity), "near_links"), labels)
+    left = staged(texts.join(crowded(members, labels), "node"), "near_crowded")
+    pairs = with_sketches(sharing_rare_shingles(left, similarity), nodes).where(alike("sketch_a", "sketch_b", similarity)).select("a", "b")
+    labels = components(staged(verified(pairs, texts, similarity), "near_links"), labels)
     rooted = nodes.join(labels, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
     heads = rooted.groupBy("root").agg(F.min("first").alias("head"))
     classes = staged(rooted.join(heads, "root").select("node", "head"), "near_classes")
