@@ -184,13 +184,14 @@ def shingle_slots(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def sharing_rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+def sharing_rare_shingles(texts: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     """All pairs `a`, `b` of nodes of different classes that can be similar, told by their rarest shingles.
 
     Put all shingles in one order, rare ones first. Two texts with n and m >= n shingles that share
     the part `similarity` have s / (1 + s) * (n + m) in common, so the first one they share is among
-    the first n - 2s / (1 + s) * n + 1 of the shorter text and the first m - s * m + 1 of the longer.
-    Any order finds every pair; rare shingles first keeps the number of others low.
+    the first n - 2s / (1 + s) * n + 1 of the shorter text and the first m - s * m + 1 of the longer,
+    and from there on both still have that many left (`rest`). Any order finds every pair; rare
+    shingles first keeps the number of others low, and sketches turn most of those away.
     """
     counts = texts.sparkSession.sparkContext.broadcast(shingle_slots(texts))
 
@@ -205,16 +206,16 @@ def sharing_rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
                 first = np.flatnonzero(place < long[text])
                 row = text[first]
                 yield pa.RecordBatch.from_arrays([part["node"].take(pa.array(row)), part["root"].take(pa.array(row)), pa.array(size[row]),
-                                                  pa.array(key[order][first].view(np.int64)), pa.array(place[first] < short[row])],
-                                                 names=["node", "root", "size", "key", "short"])
+                                                  pa.array(key[order][first].view(np.int64)), pa.array(size[row] - place[first]), pa.array(place[first] < short[row])],
+                                                 names=["node", "root", "size", "key", "rest", "short"])
 
-    rare = staged(texts.select("node", "root", "text").mapInArrow(prefixes, "node bigint, root bigint, size bigint, key bigint, short boolean"), "near_rare")
+    rare = staged(texts.select("node", "root", "text").mapInArrow(prefixes, "node bigint, root bigint, size bigint, key bigint, rest bigint, short boolean"), "near_rare")
     shared = staged(rare.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("short").alias("short"))
                     .where("low <> high and short").select("key"), "near_shared")
-    rare = staged(rare.join(shared, "key"), "near_rare")
+    rare = staged(rare.join(shared, "key").join(nodes.select("node", "sketch"), "node"), "near_rare")
     a, b = rare.where("short").alias("a"), rare.alias("b")
     met = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.size") <= F.col("b.size")) & (
-        F.col("a.size") >= similarity * F.col("b.size"))
+        F.least("a.rest", "b.rest") >= similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6) & alike("a.sketch", "b.sketch", similarity)
     return a.join(b, met).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
@@ -236,13 +237,6 @@ def sized_pairs(met: DataFrame, similarity: float) -> DataFrame:
             .select(F.least("member.node", "centre.node").alias("a"), F.greatest("member.node", "centre.node").alias("b")).distinct())
 
 
-def with_sketches(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs with both ends' sketches."""
-    for end in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
-    return pairs
-
-
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Every document with `class_id`, the smallest doc_id among its near duplicates.
 
@@ -256,12 +250,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     members = staged(exploded.join(shared, "bucket"), "near_members")
     texts = staged(texts_of(docs, nodes.join(members.select("node").distinct(), "node", "left_semi")), "near_texts")
 
-    pairs = with_sketches(sized_pairs(first_pairs(members), similarity), nodes)
+    pairs = sized_pairs(first_pairs(members), similarity)
+    for end in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
     alike_pairs = staged(pairs.where(alike("sketch_a", "sketch_b", similarity)).select("a", "b"), "near_pairs")
     labels = components(staged(verified(alike_pairs, texts, similarity), "near_links"))
     left = staged(texts.join(crowded(members, labels), "node"), "near_crowded")
-    pairs = with_sketches(sharing_rare_shingles(left, similarity), nodes).where(alike("sketch_a", "sketch_b", similarity)).select("a", "b")
-    labels = components(staged(verified(pairs, texts, similarity), "near_links"), labels)
+    labels = components(staged(verified(sharing_rare_shingles(left, nodes, similarity), texts, similarity), "near_links"), labels)
     rooted = nodes.join(labels, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
     heads = rooted.groupBy("root").agg(F.min("first").alias("head"))
     classes = staged(rooted.join(heads, "root").select("node", "head"), "near_classes")
