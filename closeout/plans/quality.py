@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.text import backfilled_partner, normalized_name
 from ..operators.dedup import UID, UID_MISSING
 from ..operators.summary import report_totals
+from ..session import run_dir
 from ..sources.events import with_shard_date
 from ..tables import Tables
 from .report import CLOSE_AS_OF, close_for
@@ -83,8 +84,16 @@ def report_cell_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_invariants(spark: SparkSession, root: str) -> DataFrame:
-    """Shape and arithmetic laws of the summary and the user table per report and platform."""
-    close = close_for(spark, root)
+    """Shape and arithmetic laws of the summary and the user table per report and platform.
+
+    First events and partner lists are stored once, so the event log is read twice however many
+    figures are compared.
+    """
+    close, folder = close_for(spark, root), run_dir(spark, "summary_invariants")
+    for name in ("first_events", "partners"):
+        frame = getattr(close, name)
+        frame.write.parquet(f"{folder}/{name}")
+        setattr(close, name, spark.read.schema(frame.schema).parquet(f"{folder}/{name}"))
     keys = ["region", "model", "platform"]
     grid = close.cells.select(*keys).distinct()
     measures = ["partners", "summary_rows", "bad_sums", "users", "first_events"]
