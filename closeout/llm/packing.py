@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeout.llm.frames import staged, table
-from closeout.llm.tokens import chunks, span_hashes, text_bytes, words_of
+from closeout.llm.tokens import CHUNK_BYTES, chunks, span_hashes, text_bytes, words_of
 
 LENGTH = 4096
 END_ID = 1
@@ -100,7 +100,7 @@ def pieces_of(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFram
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = word_tokenizer(tokenizer)
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", CHUNK_BYTES // 2):
                 ids, bounds = coder.ids(part["text"])
                 sizes = np.diff(bounds)
                 n = -(-sizes // length)
