@@ -95,12 +95,12 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def pieces_of(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
+def pieces_of(docs: DataFrame, tokenizer: str, length: int = LENGTH, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The documents' pieces of at most `length` ids, each with a checksum of its ids."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = word_tokenizer(tokenizer)
         for batch in batches:
-            for part in chunks(batch, "text", CHUNK_BYTES // 2):
+            for part in chunks(batch, "text", chunk_bytes):
                 ids, bounds = coder.ids(part["text"])
                 sizes = np.diff(bounds)
                 n = -(-sizes // length)
@@ -180,10 +180,14 @@ def pack_groups(pieces: DataFrame, groups: int, turn: int, capacity: int) -> Dat
     return pieces.withColumn("group", key).groupBy("group").applyInArrow(pack, PLACED)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, per_group: int = SEQUENCES_PER_GROUP) -> DataFrame:
-    """Every piece of every document with its sequence and its place there."""
+def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, per_group: int = SEQUENCES_PER_GROUP,
+                   chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Every piece of every document with its sequence and its place there.
+
+    Tasks tokenize `chunk_bytes` of text at a time; less takes less memory and a little more time.
+    """
     columns = [c.split()[0] for c in PIECES.split(", ")]
-    left = staged(pieces_of(docs, tokenizer, length), "pack_pieces")
+    left = staged(pieces_of(docs, tokenizer, length, chunk_bytes), "pack_pieces")
     done, before = None, None
     for turn in count():
         total = left.agg(F.sum("length")).first()[0] or 0
