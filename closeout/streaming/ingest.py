@@ -45,13 +45,14 @@ def start_event_ingest(spark: SparkSession, source: str, table: str, checkpoint:
                        max_files_per_trigger: int | None = None, available_now: bool = True):
     """Stream delivered event files from `source` into the shard-partitioned `table`.
 
-    Late rows land in the shard named by their suffix, not in the current one.
+    Late rows land in the shard named by their suffix, not in the current one. Rows are rebalanced
+    over the shards first, as a writer sorts its task's rows and an arriving file can be large.
     """
     reader = spark.readStream.schema(event_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = require_shard_date(stream_files(spark, reader, source))
-    writer = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    writer = (rows.hint("rebalance", "platform", "shard_date").writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .partitionBy("platform", "shard_date").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(table)

@@ -38,6 +38,14 @@ def test_event_ingest_survives_restart(spark, scratch):
     assert sorted(r.row_seq for r in back.collect()) == list(range(1, 13))
 
 
+def test_event_ingest_deals_a_large_file_to_several_writers(spark, scratch, capsys):
+    events_frame(spark).coalesce(1).write.parquet(str(scratch / "in"))
+    query = start_event_ingest(spark, str(scratch / "in"), str(scratch / "table"), str(scratch / "ckpt"))
+    query.awaitTermination()
+    query.explain()
+    assert "REBALANCE_PARTITIONS_BY_COL" in capsys.readouterr().out
+
+
 def test_flag_ingest_binds_by_name_and_rejects_missing(spark, scratch):
     src = scratch / "android"
     export_frame(spark, rows=FLAGS[:3]).coalesce(1).write.parquet(str(src / "a"))
