@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from closeout.config import Period, ReportConfig
+from closeout.operators import dedup
 from closeout.plans.backfill import backfill_close, months_with_events
 from closeout.plans.close import MonthlyClose, summary_columns
 from closeout.plans.monthly import run_close
@@ -14,6 +15,7 @@ from closeout.plans.report import close_for
 from closeout.tables import Tables
 
 from .compare import assert_same
+from .fixture import events_frame
 
 
 def plan_text(df) -> str:
@@ -34,6 +36,16 @@ def test_first_event_dedup_limits_before_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_distinct_events_get_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 2)
+    events = events_frame(spark)
+    copies = events.unionByName(events).unionByName(events)
+    distinct = dedup.distinct_events(copies)
+    assert plan_text(distinct).count("Exchange") == 1
+    assert distinct.rdd.getNumPartitions() == copies.count() // 2
+    assert distinct.count() == dedup.distinct_events(events).count()
+
+
 def test_user_table_shuffles_each_side_once(spark, data_dir):
     close = close_for(spark, str(data_dir / "sf0.001"))
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
