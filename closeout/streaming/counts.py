@@ -1,9 +1,10 @@
 """A partner fraud summary kept current while event rows arrive as a stream.
 
-State: for every user, the earliest attributed row seen so far in each cell and its partner. A trigger
-emits only what changed: a user gained by a partner, and the same user lost by another one if an
+State: for every user, the earliest attributed row seen so far in each cell and its partner. Users are
+dealt to a fixed number of slots that share one state each, so that a trigger with many users makes few
+calls of the state function. A trigger emits only what changed: a user gained by a partner, and the same user lost by another one if an
 earlier row has arrived late. These changes are added to the stored counts, so a trigger's cost
-follows the rows that arrived and the length of the summary, not the month's users.
+follows the slots that its rows fall in and the length of the summary.
 
 A batch reads the counts that the batch before it stored and writes its own beside them, so a
 batch replayed after a failure counts once. Copies of a record change nothing.
@@ -29,10 +30,11 @@ _ORDER = ("at", "seq", "suffix")
 _USER, _CELL = ("period_start", "platform", dedup.UID, dedup.UID_MISSING), ("region", "model", "Event_Name")
 _KEY_TYPES = (f"period_start date, platform string, {dedup.UID} string, {dedup.UID_MISSING} boolean, "
               "region string, model string, Event_Name string")
-_ARRIVED = f"{_KEY_TYPES}, Partner string, at string, seq long, suffix string"
+_ARRIVED = f"{_KEY_TYPES}, slot int, Partner string, at string, seq long, suffix string"
 _CHANGED = f"{_KEY_TYPES}, Partner string, change long"
 _COUNTS = ("period_start date, region string, model string, platform string, Event_Name string, Partner string, "
            + ", ".join(f"{m} long" for m in COUNT_MEASURES))
+_SLOTS = 16_384  # part of a checkpoint's state: a stream keeps the number it began with
 _LAST = "~"  # sorts after every time and shard name
 
 
@@ -42,19 +44,25 @@ def earliest_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.sort_values(list(_ORDER)).drop_duplicates([*_USER, *_CELL, "Partner"])
 
 
-def changed_users(user: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def changed_users(slot: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Who gains (1) and who loses (-1) a user in a cell; every partner of an arrived row also has a row of 0."""
     first = json.loads(state.get[0]) if state.exists else {}
-    changes = []
+    period, platform, _ = slot
+    changes, listed = [], set()
     for frame in frames:
-        for region, model, event, partner, *order in zip(*(frame[c].tolist() for c in (*_CELL, "Partner", *_ORDER)), strict=True):
+        columns = (frame[c].tolist() for c in (dedup.UID, dedup.UID_MISSING, *_CELL, "Partner", *_ORDER))
+        for uid, missing, region, model, event, partner, *order in zip(*columns, strict=True):
+            row = (period, platform, uid, missing, region, model, event)
+            if (region, model, event, partner) not in listed:
+                listed.add((region, model, event, partner))
+                changes.append((*row, partner, 0))
+            cells = first.setdefault(f"{missing:d}{uid}", {})
             cell = f"{region} {model} {event}"
-            changes.append((*user, region, model, event, partner, 0))
-            if cell not in first or order < first[cell][0]:
-                changes.append((*user, region, model, event, partner, 1))
-                if cell in first:
-                    changes.append((*user, region, model, event, first[cell][1], -1))
-                first[cell] = order, partner
+            if cell not in cells or order < cells[cell][0]:
+                changes.append((*row, partner, 1))
+                if cell in cells:
+                    changes.append((*row, cells[cell][1], -1))
+                cells[cell] = order, partner
     state.update((json.dumps(first),))
     yield pd.DataFrame(changes, columns=[*_USER, *_CELL, "Partner", "change"])
 
@@ -63,9 +71,10 @@ def user_changes(events: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Streamed changes of each cell's first converters."""
     scanned = label_periods(scan_shards(events, cfg.periods, cfg.extra_days), cfg.periods, cfg.extra_days)
     arrived = dedup.with_user_key(attribution.attribute(scanned, cfg)).select(
-        *_USER, *_CELL, "Partner", F.coalesce(F.col("Event_Time").cast("string"), F.lit(_LAST)).alias("at"),
+        *_USER, *_CELL, F.pmod(F.xxhash64(dedup.UID), F.lit(_SLOTS)).cast("int").alias("slot"), "Partner",
+        F.coalesce(F.col("Event_Time").cast("string"), F.lit(_LAST)).alias("at"),
         F.col("row_seq").alias("seq"), F.coalesce("table_suffix", F.lit(_LAST)).alias("suffix"))
-    return arrived.mapInPandas(earliest_rows, _ARRIVED).groupBy(*_USER).applyInPandasWithState(
+    return arrived.mapInPandas(earliest_rows, _ARRIVED).groupBy("period_start", "platform", "slot").applyInPandasWithState(
         changed_users, _CHANGED, "first_rows string", "update", GroupStateTimeout.NoTimeout)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from closeout.plans.close import MonthlyClose, summary_columns
 from closeout.schemas import event_table_schema
 from closeout.sources.events import read_event_table
 from closeout.sources.fraud import flag_lines
-from closeout.streaming.counts import start_partner_counts
+from closeout.streaming.counts import changed_users, start_partner_counts
 from closeout.streaming.ingest import read_streamed_flags, start_event_ingest, start_flag_ingest
 
 from .compare import assert_same
@@ -86,3 +87,21 @@ def test_live_summary_equals_batch_after_restart(spark, scratch):
     start_partner_counts(spark, f"{src}/*", first_flags, cfg, out, ckpt).awaitTermination()
     got = summary_columns(spark.read.parquet(out)).toPandas()
     assert_same(got, expected)
+
+
+def test_one_call_handles_all_users_of_a_slot():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def arrive(*rows):
+        frame = pd.DataFrame([(u, False, "ALL", "NEW", "ftd1", p, at, 1, "s") for u, p, at in rows],
+                             columns=["_uid", "_uid_missing", "region", "model", "Event_Name", "Partner", "at", "seq", "suffix"])
+        changes = pd.concat(changed_users(("2024-12-01", "iOS", 7), iter([frame]), state))
+        return sorted((c._2, c.Partner, c.change) for c in changes.itertuples(index=False) if c.change)
+
+    state = State()
+    assert arrive(("a", "p", "2"), ("b", "p", "2")) == [("a", "p", 1), ("b", "p", 1)]
+    assert arrive(("a", "q", "1"), ("b", "q", "3")) == [("a", "p", -1), ("a", "q", 1)]
