@@ -8,7 +8,8 @@ the totals of its own n-grams. No n-gram, however common, makes a bucket large.
 Counts up to five are discounted by Good-Turing, larger ones by half a count. What the discounts take from a context's
 continuations goes to all other words, in proportion to the next shorter context. The backoff
 weight (1 - seen mass) / (1 - shorter-context mass of the seen words) makes each distribution add
-up to one. To sum each seen n-gram once, its bucket names one block as its owner.
+up to one. To sum each seen n-gram once, its bucket names one block as its owner. Only held-out texts
+have unseen n-grams, so weights are summed for the contexts that stand in one of these texts.
 
 A text is its words, with A-Z in lower case, and an end token. All words without a count are one
 unknown word, which has the mass that Good-Turing gives to unseen words. Null and empty texts
@@ -79,14 +80,15 @@ class Grams:
 
 
 def count_grams(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
-    """Each block's distinct n-grams with their counts in training texts, cut by bucket."""
+    """Each block's distinct n-grams, cut by bucket, with twice their counts in training texts, plus one if a held-out text has them."""
     def count(block: pa.Table) -> pa.Table:
         grams, rows = Grams(block["text"], order), []
         train = ~block["held_out"].to_numpy(zero_copy_only=False)[grams.text]
         edges = np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64)
         for level in range(order):
             keys, at, number = grams.distinct(level)
-            n = np.bincount(number, weights=train[at], minlength=len(keys)).astype(np.uint32)
+            n = 2 * np.bincount(number, weights=train[at], minlength=len(keys)).astype(np.uint32)
+            n[number[~train[at]]] |= 1
             cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
             for bucket, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                 if b > a:
@@ -99,17 +101,20 @@ def count_grams(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
 
 
 def add_counts(grams: DataFrame) -> DataFrame:
-    """The model's count table, and for each block its grams' totals (twice the total, plus one for the owner)."""
+    """The model's count table, and for each block its grams' totals (four times the total, plus two if a held-out text has the gram, plus one for the owner)."""
     def merge(bucket: pa.Table) -> pa.Table:
         keys = [np.cumsum(unpack(k.as_py(), np.uint64), dtype=np.uint64) for k in bucket["keys"]]
         counts = np.concatenate([unpack(c.as_py(), np.uint32) for c in bucket["counts"]]).astype(np.int64)
         level, number = bucket["level"][0].as_py(), bucket["bucket"][0].as_py()
         distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+        held_out = np.zeros(len(distinct), dtype=np.int64)
+        held_out[inverse[counts & 1 == 1]] = 1
+        counts >>= 1
         total = np.bincount(inverse, weights=counts, minlength=len(distinct)).astype(np.int64)
         counted = np.flatnonzero(counts)
         owner = np.zeros(len(counts), dtype=np.int64)
         owner[counted[np.unique(inverse[counted], return_index=True)[1]]] = 1
-        answers = np.split((2 * total[inverse] + owner).astype(np.uint64), np.cumsum([len(k) for k in keys])[:-1])
+        answers = np.split((4 * total[inverse] + 2 * held_out[inverse] + owner).astype(np.uint64), np.cumsum([len(k) for k in keys])[:-1])
         rows = [{"kind": "answer", "block": b.as_py(), "level": level, "bucket": number, "counts": pack(a)}
                 for b, a in zip(bucket["block"], answers, strict=True)]
         seen = total > 0
@@ -152,11 +157,12 @@ def score_blocks(blocks: DataFrame, totals: DataFrame, shares: list[np.ndarray],
         grams = Grams(block["text"], order)
         found = sorted(zip(answers["level"].to_pylist(), answers["bucket"].to_pylist(), answers["counts"].to_pylist(), strict=True))
         counts, chance, context_rows = [], [], []
+        needed = np.zeros(len(grams.text), dtype=bool)
         for level in range(order):
             keys, at, number = grams.distinct(level)
             answer = np.concatenate([unpack(c, np.uint64) for lv, _, c in found if lv == level] or [np.zeros(0, np.uint64)]).astype(np.int64)
             total = np.zeros(len(grams.text), dtype=np.int64)
-            total[at] = answer[number] >> 1
+            total[at] = answer[number] >> 2
             kept = kept_counts(total, shares[level])
             if level == 0:
                 p = np.where(total > 0, kept / max(1, tokens), lost)
@@ -165,8 +171,11 @@ def score_blocks(blocks: DataFrame, totals: DataFrame, shares: list[np.ndarray],
                 p[1:] = kept[1:] / np.maximum(counts[-1][:-1], 1)
                 mine = np.unique(number, return_index=True)[1]
                 mine = at[mine[(answer & 1) == 1]]
+                mine = mine[needed[mine - 1]]
                 context, where = np.unique(grams.levels[level - 1][mine - 1], return_inverse=True)
                 context_rows.append((context, np.bincount(where, p[mine], len(context)), np.bincount(where, chance[-1][mine], len(context))))
+            needed = np.zeros(len(total), dtype=bool)
+            needed[at] = (answer[number] & 2) > 0
             counts.append(total)
             chance.append(p)
         best, needs = chance[0].copy(), []

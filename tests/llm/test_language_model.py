@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from closeout.llm.language_model import score_documents
+from closeout.llm.language_model import add_counts, count_grams, discounts, score_blocks, score_documents
 
 
 def test_two_words_of_context_count(spark):
@@ -13,3 +13,12 @@ def test_two_words_of_context_count(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     score = {row.doc_id: row.score for row in score_documents(docs, F.col("doc_id") >= 8).collect()}
     assert score[8] > score[9] + 0.1
+
+
+def test_only_contexts_of_held_out_texts_are_summed(spark):
+    # invented texts: the held-out one shares the word "near" with the others, and the start
+    texts = [(0, 0, "paths near oak", False), (0, 1, "roads by elm", False), (1, 2, "near", True)]
+    blocks = spark.createDataFrame(texts, "block int, doc_id bigint, text string, held_out boolean")
+    answers = add_counts(count_grams(blocks, 2, 4)).where("kind = 'answer'").select("block", "level", "bucket", "counts")
+    scored = score_blocks(blocks, answers, [discounts([0] * 6)] * 2, 6, 8, 0.5)
+    assert sum(len(row.contexts) for row in scored.where("kind = 'context'").collect()) == 2
