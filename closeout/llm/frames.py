@@ -13,13 +13,13 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str, *by: str) -> DataFrame:
+def staged(df: DataFrame, name: str, *by: str, **options: str) -> DataFrame:
     """The frame written once to the cluster's shared folder and read back, which cuts its lineage.
 
-    Columns in `by` partition the stored table.
+    Columns in `by` partition the stored table; `options` are the Parquet writer's.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.partitionBy(*by).parquet(path)
+    df.write.options(**options).partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

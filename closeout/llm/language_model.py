@@ -1,9 +1,10 @@
 """Katz backoff language model: counted, normalised and evaluated over packed n-gram tables.
 
-Documents are dealt to blocks. Each block sends its distinct n-grams of every order, as sorted
-64-bit hashes with their counts in training documents, to buckets by hash range. Buckets add
-the counts up, keep them as the model's table (partitioned by order) and answer each block with
-the totals of its own n-grams. No n-gram, however common, makes a bucket large.
+Documents that lie together form a block. Blocks are stored once, in a bucketed table that every step
+reads without a shuffle. Order by order, each block sends its distinct n-grams, as sorted hashes (64 bits
+for words, 56 for longer ones) with their counts in training documents, to buckets by hash range. Buckets
+add the counts up, keep them as the model's table (partitioned by order) and answer each block with what
+the other blocks have of its n-grams. No n-gram, however common, makes a bucket large.
 
 Counts up to five are discounted by Good-Turing, larger ones by half a count. What the discounts take from a context's
 continuations goes to all other words, in proportion to the next shorter context. The backoff
@@ -19,16 +20,24 @@ has probability one.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeout.llm.frames import in_split, partitions, staged, table
-from closeout.llm.tokens import chunks, mix, words_of
+from closeout.llm.tokens import chunks, mix, text_bytes, words_of
 
 ORDER = 3
 DISCOUNTED = 5
+BLOCK_BYTES = 3_000_000
+CHUNK_BYTES = 500_000
+MERGED_AT_ONCE = 250_000
 _START, _END = mix(np.array([0x5354, 0x454E], dtype=np.uint64))
 _NEXT = np.uint64(0xD1342543DE82EF95)
 GRAMS = "block int, level int, bucket int, keys binary, counts binary"
@@ -38,13 +47,19 @@ SCORED = ("kind string, row bigint, doc_id bigint, held_out boolean, n_tokens bi
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Unsigned numbers byte plane by byte plane, which the shuffle's compression shrinks well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    """Unsigned numbers byte plane by byte plane, compressed, after the planes' size."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+
+
+def key_bits(level: int) -> int:
+    return 56 if level else 64
 
 
 class Grams:
@@ -56,7 +71,7 @@ class Grams:
     def __init__(self, texts: pa.ChunkedArray, order: int) -> None:
         parts, sizes = [], []
         for batch in pa.table({"text": texts}).to_batches():
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", CHUNK_BYTES):
                 w = words_of(part["text"], lower=True)
                 at = np.repeat(w.first, np.append(1, np.full(len(w.first) - 1, 2)))[:-1]
                 marks = np.tile(np.array([_START, _END]), len(w.lo))
@@ -72,61 +87,100 @@ class Grams:
             longer[1:] = mix(self.levels[-1][:-1] * _NEXT + tokens[1:])
             self.levels.append(longer)
 
-    def distinct(self, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sorted distinct grams of an order, the tokens that end one, and each one's position in the first."""
+    def distinct(self, level: int, train: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted distinct grams of an order, the tokens that end one, each one's position in the first, and
+        twice each gram's count in training texts, plus one if a held-out text has it."""
         at = np.flatnonzero(self.place >= level)
-        keys, number = np.unique(self.levels[level][at], return_inverse=True)
-        return keys, at, number
-
-
-def count_grams(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
-    """Each block's distinct n-grams, cut by bucket, with twice their counts in training texts, plus one if a held-out text has them."""
+        keys, number = np.unique(self.levels[level][at] >> np.uint64(64 - key_bits(level)), return_inverse=True)
+        own = 2 * np.bincount(number, weights=train[at], minlength=len(keys)).astype(np.uint32)
+        own[number[~train[at]]] |= 1
+        return keys, at, number, own
+
+
+def store_blocks(docs: DataFrame, held_out: F.Column, buckets: int) -> str:
+    """A new table of the documents in blocks of about BLOCK_BYTES of text, bucketed by block; returns its name."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, size = TaskContext.get().partitionId() << 12, 0
+        for batch in batches:
+            _, bounds = text_bytes(batch.column("text"))
+            block = (first + (size + bounds[:-1]) // BLOCK_BYTES) % (1 << 31)
+            size += int(bounds[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(block, pa.int32()), *batch.columns], names=["block", *batch.schema.names])
+
+    texts = docs.select("doc_id", "text", held_out.alias("held_out"))
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema)
+    name = f"lm_texts_{uuid.uuid4().hex}"
+    (texts.mapInArrow(number, f"block int, {fields}").write.bucketBy(buckets, "block")
+     .option("compression", "zstd").saveAsTable(name, format="parquet"))
+    return name
+
+
+def count_grams(blocks: DataFrame, order: int, buckets: int, shortest: int = 1) -> DataFrame:
+    """Each block's distinct n-grams of the orders from `shortest` to `order`, cut by bucket, with their counts as `Grams.distinct` gives them."""
     def count(block: pa.Table) -> pa.Table:
         grams, rows = Grams(block["text"], order), []
         train = ~block["held_out"].to_numpy(zero_copy_only=False)[grams.text]
-        edges = np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64)
-        for level in range(order):
-            keys, at, number = grams.distinct(level)
-            n = 2 * np.bincount(number, weights=train[at], minlength=len(keys)).astype(np.uint32)
-            n[number[~train[at]]] |= 1
+        for level in range(shortest - 1, order):
+            keys, _, _, own = grams.distinct(level, train)
+            edges = np.array([(b << key_bits(level)) // buckets for b in range(1, buckets)], dtype=np.uint64)
             cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
             for bucket, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                 if b > a:
                     rows.append({"block": block["block"][0].as_py(), "level": level, "bucket": bucket,
-                                 "keys": pack(np.diff(keys[a:b], prepend=np.uint64(0))), "counts": pack(n[a:b])})
+                                 "keys": pack(np.diff(keys[a:b], prepend=np.uint64(0))), "counts": pack(own[a:b])})
         return pa.Table.from_pylist(rows, schema=pa.schema([("block", pa.int32()), ("level", pa.int32()), ("bucket", pa.int32()),
                                                             ("keys", pa.binary()), ("counts", pa.binary())]))
 
     return blocks.groupBy("block").applyInArrow(count, GRAMS)
 
 
+def merge_counts(keys: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, their total counts, and for each given key what other blocks have of it: four times
+    their count, plus two if held-out texts have it only there, plus one if this block counts it but another one owns it."""
+    distinct, inverse = np.unique(keys, return_inverse=True)
+    held_out = np.zeros(len(distinct), dtype=bool)
+    held_out[inverse[own & 1 == 1]] = True
+    counts = (own >> 1).astype(np.int64)
+    total = np.bincount(inverse, weights=counts, minlength=len(distinct)).astype(np.int64)
+    counted = np.flatnonzero(counts)
+    lent = counts > 0
+    lent[counted[np.unique(inverse[counted], return_index=True)[1]]] = False
+    return distinct, total, (4 * (total[inverse] - counts) + 2 * (held_out[inverse] & (own & 1 == 0)) + lent).astype(np.uint64)
+
+
+def merge_bucket(bucket: pa.Table) -> pa.Table:
+    """A bucket's part of the model's table and its answers to the blocks, from a few hash ranges one after the other to save memory."""
+    keys = [np.cumsum(unpack(k.as_py(), np.uint64), dtype=np.uint64) for k in bucket["keys"]]
+    own = [unpack(c.as_py(), np.uint32) for c in bucket["counts"]]
+    level, number = bucket["level"][0].as_py(), bucket["bucket"][0].as_py()
+    low, high = min(int(k[0]) for k in keys), max(int(k[-1]) for k in keys) + 1
+    parts = 1 + sum(len(k) for k in keys) // MERGED_AT_ONCE
+    edges = np.array([low + (high - low) * i // parts for i in range(1, parts)], dtype=np.uint64)
+    cuts = np.array([[0, *np.searchsorted(k, edges), len(k)] for k in keys])
+    answers, seen_keys, seen_totals = [np.zeros(len(k), dtype=np.uint64) for k in keys], [], []
+    for a, b in zip(cuts.T[:-1], cuts.T[1:], strict=True):
+        spans = [slice(x, y) for x, y in zip(a.tolist(), b.tolist(), strict=True)]
+        distinct, total, others = merge_counts(np.concatenate([k[s] for k, s in zip(keys, spans, strict=True)]),
+                                               np.concatenate([c[s] for c, s in zip(own, spans, strict=True)]))
+        for answer, s, part in zip(answers, spans, np.split(others, np.cumsum(b - a)[:-1]), strict=True):
+            answer[s] = part
+        seen_keys.append(distinct[total > 0])
+        seen_totals.append(total[total > 0])
+    rows = [{"kind": "answer", "block": b.as_py(), "level": level, "bucket": number, "counts": pack(a)}
+            for b, a in zip(bucket["block"], answers, strict=True)]
+    seen, total = np.concatenate(seen_keys), np.concatenate(seen_totals)
+    real = total[seen != _START] if level == 0 else total
+    of = np.bincount(np.minimum(real, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
+    rows.append({"kind": "count", "level": level, "bucket": number, "keys": pack(np.diff(seen, prepend=np.uint64(0))),
+                 "counts": pack(total.astype(np.uint64)), "of_counts": [*of.tolist(), len(real), int(real.sum())]})
+    return pa.Table.from_pylist(rows, schema=pa.schema([
+        ("kind", pa.string()), ("block", pa.int32()), ("level", pa.int32()), ("bucket", pa.int32()), ("keys", pa.binary()),
+        ("counts", pa.binary()), ("of_counts", pa.list_(pa.int64()))]))
+
+
 def add_counts(grams: DataFrame) -> DataFrame:
-    """The model's count table, and for each block its grams' totals (four times the total, plus two if a held-out text has the gram, plus one for the owner)."""
-    def merge(bucket: pa.Table) -> pa.Table:
-        keys = [np.cumsum(unpack(k.as_py(), np.uint64), dtype=np.uint64) for k in bucket["keys"]]
-        counts = np.concatenate([unpack(c.as_py(), np.uint32) for c in bucket["counts"]]).astype(np.int64)
-        level, number = bucket["level"][0].as_py(), bucket["bucket"][0].as_py()
-        distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-        held_out = np.zeros(len(distinct), dtype=np.int64)
-        held_out[inverse[counts & 1 == 1]] = 1
-        counts >>= 1
-        total = np.bincount(inverse, weights=counts, minlength=len(distinct)).astype(np.int64)
-        counted = np.flatnonzero(counts)
-        owner = np.zeros(len(counts), dtype=np.int64)
-        owner[counted[np.unique(inverse[counted], return_index=True)[1]]] = 1
-        answers = np.split((4 * total[inverse] + 2 * held_out[inverse] + owner).astype(np.uint64), np.cumsum([len(k) for k in keys])[:-1])
-        rows = [{"kind": "answer", "block": b.as_py(), "level": level, "bucket": number, "counts": pack(a)}
-                for b, a in zip(bucket["block"], answers, strict=True)]
-        seen = total > 0
-        real = total[seen & (distinct != _START)] if level == 0 else total[seen]
-        of = np.bincount(np.minimum(real, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
-        rows.append({"kind": "count", "level": level, "bucket": number, "keys": pack(np.diff(distinct[seen], prepend=np.uint64(0))),
-                     "counts": pack(total[seen].astype(np.uint64)), "of_counts": [*of.tolist(), len(real), int(real.sum())]})
-        return pa.Table.from_pylist(rows, schema=pa.schema([
-            ("kind", pa.string()), ("block", pa.int32()), ("level", pa.int32()), ("bucket", pa.int32()), ("keys", pa.binary()),
-            ("counts", pa.binary()), ("of_counts", pa.list_(pa.int64()))]))
-
-    return staged(grams.groupBy("level", "bucket").applyInArrow(merge, TOTALS), "lm_counts", "kind", "level")
+    """The model's count table, and for each block what other blocks have of its grams, as `merge_counts` gives it."""
+    return staged(grams.groupBy("level", "bucket").applyInArrow(merge_bucket, TOTALS), "lm_counts", "kind", "level")
 
 
 def discounts(of_counts: list[int]) -> np.ndarray:
@@ -155,14 +209,15 @@ def score_blocks(blocks: DataFrame, totals: DataFrame, shares: list[np.ndarray],
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         grams = Grams(block["text"], order)
+        train = ~block["held_out"].to_numpy(zero_copy_only=False)[grams.text]
         found = sorted(zip(answers["level"].to_pylist(), answers["bucket"].to_pylist(), answers["counts"].to_pylist(), strict=True))
         counts, chance, context_rows = [], [], []
         needed = np.zeros(len(grams.text), dtype=bool)
         for level in range(order):
-            keys, at, number = grams.distinct(level)
+            _, at, number, own = grams.distinct(level, train)
             answer = np.concatenate([unpack(c, np.uint64) for lv, _, c in found if lv == level] or [np.zeros(0, np.uint64)]).astype(np.int64)
             total = np.zeros(len(grams.text), dtype=np.int64)
-            total[at] = answer[number] >> 2
+            total[at] = ((answer >> 2) + (own >> 1))[number]
             kept = kept_counts(total, shares[level])
             if level == 0:
                 p = np.where(total > 0, kept / max(1, tokens), lost)
@@ -170,12 +225,12 @@ def score_blocks(blocks: DataFrame, totals: DataFrame, shares: list[np.ndarray],
                 p = np.zeros(len(total))
                 p[1:] = kept[1:] / np.maximum(counts[-1][:-1], 1)
                 mine = np.unique(number, return_index=True)[1]
-                mine = at[mine[(answer & 1) == 1]]
+                mine = at[mine[(own > 1) & (answer & 1 == 0)]]
                 mine = mine[needed[mine - 1]]
                 context, where = np.unique(grams.levels[level - 1][mine - 1], return_inverse=True)
                 context_rows.append((context, np.bincount(where, p[mine], len(context)), np.bincount(where, chance[-1][mine], len(context))))
             needed = np.zeros(len(total), dtype=bool)
-            needed[at] = (answer[number] & 2) > 0
+            needed[at] = ((answer & 2 > 0) | (own & 1 == 1))[number]
             counts.append(total)
             chance.append(p)
         best, needs = chance[0].copy(), []
@@ -206,15 +261,12 @@ def score_blocks(blocks: DataFrame, totals: DataFrame, shares: list[np.ndarray],
         masses = [{"kind": "context", "contexts": k.view(np.int64), "high": h, "low": lo} for k, h, lo in context_rows]
         return pa.concat_tables([docs, pa.Table.from_pylist(masses, schema=docs.schema)])
 
-    return staged(blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, SCORED), "lm_scores", "kind")
+    return staged(blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, SCORED), "lm_scores", "kind", compression="zstd")
 
 
-def score_documents(docs: DataFrame, held_out: F.Column, order: int = ORDER) -> DataFrame:
-    """Score all documents by a model of those that are not held out."""
-    n = partitions(docs.sparkSession)
-    blocks = docs.select(F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 200)), F.lit(4 * n)).cast("int").alias("block"),
-                         "doc_id", "text", held_out.alias("held_out"))
-    tables = add_counts(count_grams(blocks, order, n))
+def count_and_score(blocks: DataFrame, order: int, n: int) -> tuple[DataFrame, int]:
+    """The stored rows of `score_blocks` under a model of the blocks' training texts, and the number of its tokens."""
+    tables = reduce(DataFrame.union, [add_counts(count_grams(blocks, k, n, shortest=k)) for k in range(1, order + 1)])
     of = {r.level: r for r in tables.where("kind = 'count'").groupBy("level").agg(
         *(F.sum(F.col("of_counts")[i]).alias(f"n{i}") for i in range(DISCOUNTED + 3))).collect()}
     of_counts = [[(of[level][f"n{i}"] or 0) if level in of else 0 for i in range(DISCOUNTED + 3)] for level in range(order)]
@@ -222,8 +274,21 @@ def score_documents(docs: DataFrame, held_out: F.Column, order: int = ORDER) ->
     words, tokens = of_counts[0][-2:]
     lost = (sum(r * n * (1 - shares[0][r]) for r, n in enumerate(of_counts[0][:DISCOUNTED], 1))
             + 0.5 * (words - sum(of_counts[0][:DISCOUNTED]))) / tokens if tokens else 1.0
-    scored = score_blocks(blocks, tables.where("kind = 'answer'").select("block", "level", "bucket", "counts"),
-                          shares, words, tokens, lost)
+    answers = tables.where("kind = 'answer'").select("block", "level", "bucket", "counts")
+    return score_blocks(blocks, answers, shares, words, tokens, lost), tokens
+
+
+def score_documents(docs: DataFrame, held_out: F.Column, order: int = ORDER) -> DataFrame:
+    """Score all documents by a model of those that are not held out.
+
+    The texts lie in a table of the session's warehouse until they are scored.
+    """
+    spark, n = docs.sparkSession, partitions(docs.sparkSession)
+    texts = store_blocks(docs, held_out, n)
+    try:
+        scored, tokens = count_and_score(spark.table(texts), order, n)
+    finally:
+        spark.sql(f"DROP TABLE {texts}")
 
     masses = scored.where("kind = 'context'").select(F.explode(F.arrays_zip("contexts", "high", "low")).alias("m"))
     weight = F.log10(F.greatest(1 - F.sum("m.high"), F.lit(1e-12)) / F.greatest(1 - F.sum("m.low"), F.lit(1e-12)))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from closeout.llm.language_model import add_counts, count_grams, discounts, score_blocks, score_documents
+from closeout.llm.language_model import add_counts, count_grams, discounts, merge_bucket, pack, score_blocks, score_documents, unpack
 
 
 def test_two_words_of_context_count(spark):
@@ -22,3 +26,27 @@ def test_only_contexts_of_held_out_texts_are_summed(spark):
     answers = add_counts(count_grams(blocks, 2, 4)).where("kind = 'answer'").select("block", "level", "bucket", "counts")
     scored = score_blocks(blocks, answers, [discounts([0] * 6)] * 2, 6, 8, 0.5)
     assert sum(len(row.contexts) for row in scored.where("kind = 'context'").collect()) == 2
+
+
+def test_a_large_bucket_is_merged_in_little_memory():
+    # two of 20 blocks share each key, and one of these two has it in a held-out text only
+    keys = np.arange(1, 1_000_001, dtype=np.uint64) << np.uint64(40)
+    rows = [{"block": b, "level": 1, "bucket": 0, "keys": pack(np.diff(keys[b % 10::10], prepend=np.uint64(0))),
+             "counts": pack(np.full(100_000, 6 if b < 10 else 1, dtype=np.uint32))} for b in range(20)]
+    bucket = pa.Table.from_pylist(rows)
+    tracemalloc.start()
+    merged = merge_bucket(bucket).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * 2_000_000
+    assert all((unpack(row["counts"], np.uint64) == (2 if row["block"] < 10 else 12)).all() for row in merged[:-1])
+    assert (np.cumsum(unpack(merged[-1]["keys"], np.uint64), dtype=np.uint64) == keys).all()
+    assert merged[-1]["of_counts"] == [0, 0, 1_000_000, 0, 0, 0, 1_000_000, 3_000_000]
+
+
+def test_texts_are_dropped_from_the_warehouse(spark):
+    # invented texts
+    docs = spark.createDataFrame([(1, "paths near oak"), (2, None)], "doc_id bigint, text string")
+    before = spark.catalog.listTables()
+    assert score_documents(docs, F.col("doc_id") == 2).count() == 2
+    assert spark.catalog.listTables() == before
