@@ -13,14 +13,15 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str, *by: str, **options: str) -> DataFrame:
+def staged(df: DataFrame, name: str, *by: str, reader: SparkSession | None = None, **options: str) -> DataFrame:
     """The frame written once to the cluster's shared folder and read back, which cuts its lineage.
 
-    Columns in `by` partition the stored table; `options` are the Parquet writer's.
+    Columns in `by` partition the stored table; `options` are the Parquet writer's. The result belongs to
+    the session `reader`, or else to the frame's own.
     """
     path = run_dir(df.sparkSession, name)
     df.write.options(**options).partitionBy(*by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
 def in_split(key: str, folds: int, fold: int) -> Column:

@@ -10,7 +10,9 @@ Counts up to five are discounted by Good-Turing, larger ones by half a count. Wh
 continuations goes to all other words, in proportion to the next shorter context. The backoff
 weight (1 - seen mass) / (1 - shorter-context mass of the seen words) makes each distribution add
 up to one. To sum each seen n-gram once, its bucket names one block as its owner. Only held-out texts
-have unseen n-grams, so weights are summed for the contexts that stand in one of these texts.
+have unseen n-grams, so weights are summed for the contexts that stand in one of these texts. Blocks send sums
+of discounted counts, which take few different values and so little disk; the text that needs a weight knows
+the counts to divide them by.
 
 A text is its words, with A-Z in lower case, and an end token. All words without a count are one
 unknown word, which has the mass that Good-Turing gives to unseen words. Null and empty texts
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 
 from closeout.llm.frames import in_split, partitions, staged, table
 from closeout.llm.tokens import chunks, mix, text_bytes, words_of
+from closeout.session import freeing_session
 
 ORDER = 3
 DISCOUNTED = 5
@@ -204,14 +207,18 @@ def kept_counts(total: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 
 def score_blocks(blocks: DataFrame, totals: DataFrame, shares: list[np.ndarray], words: int, tokens: int, lost: float) -> DataFrame:
-    """Per document its score without backoff weights and the contexts it needs them for; per block its contexts' masses."""
+    """Per document its score without backoff weights and the contexts it needs them for; per block its contexts' masses.
+
+    `high` and `low` are for a block the discounted counts of each context's seen words, after the context and after the
+    next shorter one; for a document they are the counts of these two contexts.
+    """
     order = len(shares)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         grams = Grams(block["text"], order)
         train = ~block["held_out"].to_numpy(zero_copy_only=False)[grams.text]
         found = sorted(zip(answers["level"].to_pylist(), answers["bucket"].to_pylist(), answers["counts"].to_pylist(), strict=True))
-        counts, chance, context_rows = [], [], []
+        counts, chance, discounted, context_rows = [], [], [], []
         needed = np.zeros(len(grams.text), dtype=bool)
         for level in range(order):
             _, at, number, own = grams.distinct(level, train)
@@ -228,19 +235,21 @@ def score_blocks(blocks: DataFrame, totals: DataFrame, shares: list[np.ndarray],
                 mine = at[mine[(own > 1) & (answer & 1 == 0)]]
                 mine = mine[needed[mine - 1]]
                 context, where = np.unique(grams.levels[level - 1][mine - 1], return_inverse=True)
-                context_rows.append((context, np.bincount(where, p[mine], len(context)), np.bincount(where, chance[-1][mine], len(context))))
+                context_rows.append((context, np.bincount(where, kept[mine], len(context)), np.bincount(where, discounted[-1][mine], len(context))))
             needed = np.zeros(len(total), dtype=bool)
             needed[at] = ((answer & 2 > 0) | (own & 1 == 1))[number]
             counts.append(total)
             chance.append(p)
+            discounted.append(kept)
         best, needs = chance[0].copy(), []
         for level in range(1, order):
             known = counts[level] > 0
             before = np.zeros(len(best), dtype=np.int64)
             before[1:] = counts[level - 1][:-1]
             gap = np.flatnonzero(~known & (before > 0) & (grams.place >= level))
+            shorter = counts[level - 2][gap - 1] if level > 1 else np.full(len(gap), tokens)
             needs = [tuple(x[~known[need[2]]] for x in need) for need in needs]  # a longer seen gram replaces them
-            needs.append((grams.text[gap], grams.levels[level - 1][gap - 1], gap))
+            needs.append((grams.text[gap], grams.levels[level - 1][gap - 1], gap, before[gap], shorter))
             best[known] = chance[level][known]
         real = grams.place > 0
         n = len(grams.sizes)
@@ -249,15 +258,16 @@ def score_blocks(blocks: DataFrame, totals: DataFrame, shares: list[np.ndarray],
         sums = {"n_tokens": grams.sizes - 1, "n_known": np.bincount(text, c > 0, n).astype(np.int64),
                 "base_score": np.bincount(text, np.log10((c + 1) / (tokens + words + 1)), n),
                 "score": np.bincount(text, np.log10(best[real]), n)}
-        need_text = np.concatenate([t for t, _, _ in needs]) if needs else np.zeros(0, dtype=np.int64)
-        need = np.concatenate([k for _, k, _ in needs]).view(np.int64) if needs else np.zeros(0, dtype=np.int64)
+        need_text, need, _, of_high, of_low = ([np.concatenate(x) for x in zip(*needs, strict=True)] if needs
+                                               else np.zeros((5, 0), dtype=np.int64))
         by_text = np.argsort(need_text, kind="stable")
         cuts = np.searchsorted(need_text[by_text], np.arange(n + 1)).astype(np.int32)
         number = block["block"][0].as_py() if n else 0
         docs = pa.table({"kind": pa.array(["document"] * n, pa.string()), "row": (number << 40) + np.arange(n),
                          "doc_id": block["doc_id"].cast(pa.int64()), "held_out": block["held_out"], **sums,
-                         "contexts": pa.ListArray.from_arrays(cuts, need[by_text]),
-                         "high": pa.nulls(n, pa.list_(pa.float64())), "low": pa.nulls(n, pa.list_(pa.float64()))})
+                         "contexts": pa.ListArray.from_arrays(cuts, need.view(np.int64)[by_text]),
+                         "high": pa.ListArray.from_arrays(cuts, of_high[by_text].astype(np.float64)),
+                         "low": pa.ListArray.from_arrays(cuts, of_low[by_text].astype(np.float64))})
         masses = [{"kind": "context", "contexts": k.view(np.int64), "high": h, "low": lo} for k, h, lo in context_rows]
         return pa.concat_tables([docs, pa.Table.from_pylist(masses, schema=docs.schema)])
 
@@ -286,19 +296,21 @@ def score_documents(docs: DataFrame, held_out: F.Column, order: int = ORDER) ->
     spark, n = docs.sparkSession, partitions(docs.sparkSession)
     texts = store_blocks(docs, held_out, n)
     try:
-        scored, tokens = count_and_score(spark.table(texts), order, n)
+        scored, tokens = count_and_score(freeing_session(spark).table(texts), order, n)
     finally:
         spark.sql(f"DROP TABLE {texts}")
 
-    masses = scored.where("kind = 'context'").select(F.explode(F.arrays_zip("contexts", "high", "low")).alias("m"))
-    weight = F.log10(F.greatest(1 - F.sum("m.high"), F.lit(1e-12)) / F.greatest(1 - F.sum("m.low"), F.lit(1e-12)))
-    weights = staged(masses.groupBy(F.col("m.contexts").alias("context")).agg(weight.alias("weight")), "lm_backoff")
+    each = F.explode(F.arrays_zip("contexts", "high", "low")).alias("m")
+    masses = staged(scored.where("kind = 'context'").select(each).groupBy(F.col("m.contexts").alias("context"))
+                    .agg(F.sum("m.high").alias("high"), F.sum("m.low").alias("low")), "lm_backoff")
     texts = scored.where("kind = 'document'")
-    backed = (texts.select("row", F.explode("contexts").alias("context")).join(weights, "context")
-              .groupBy("row").agg(F.sum("weight").alias("backoff")))
-    return texts.join(backed, "row", "left").select(
+    left = [F.greatest(1 - F.col(mass) / F.col(f"m.{mass}"), F.lit(1e-12)) for mass in ("high", "low")]
+    backed = (texts.select("row", each).join(masses, F.col("m.contexts") == F.col("context"))
+              .groupBy("row").agg(F.sum(F.log10(left[0] / left[1])).alias("backoff")))
+    result = texts.join(backed, "row", "left").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
         (F.col("score") + F.coalesce("backoff", F.lit(0.0))).alias("score"))
+    return staged(result, "lm_results", reader=spark)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+import time
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -50,3 +53,22 @@ def test_texts_are_dropped_from_the_warehouse(spark):
     before = spark.catalog.listTables()
     assert score_documents(docs, F.col("doc_id") == 2).count() == 2
     assert spark.catalog.listTables() == before
+
+
+def test_steps_leave_no_shuffle_files(spark):
+    def files() -> set[Path]:
+        return set(Path(spark.conf.get("spark.local.dir", tempfile.gettempdir())).glob("blockmgr-*/*/shuffle_*"))
+
+    before = files()
+    usual = spark.range(100).repartition(3)
+    usual.collect()
+    assert files() - before, "an ordinary query's files are found"
+    before = files()
+    # invented texts
+    docs = spark.createDataFrame([(1, "paths near oak"), (2, "paths near elm")], "doc_id bigint, text string")
+    scored = score_documents(docs, F.col("doc_id") == 2)
+    end = time.monotonic() + 20
+    while files() - before and time.monotonic() < end:  # they are removed in the background
+        time.sleep(0.1)
+    assert not files() - before
+    assert scored.sparkSession is spark
